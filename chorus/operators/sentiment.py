@@ -32,7 +32,10 @@ from chorus.functions.text import (
 )
 from chorus.operators.joins import broadcast_if_small
 
-NAN = F.lit(float("nan"))
+
+def _nan() -> Column:
+    return F.lit(float("nan"))
+
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -154,52 +157,56 @@ def model_scorer(load_model: Callable[[], Callable[[list[str]], Sequence[int]]],
     return score
 
 
-def sentence_frame(comments: DataFrame, keep: Sequence[str] = (), partitioned: bool = True) -> DataFrame:
+def sentence_frame(comments: DataFrame, keep: Sequence[str] = (), partitioned: bool = True,
+                   key: Sequence[str] = ("comment_id",)) -> DataFrame:
     """Sentences of every non-null body, keeping empty parents as NULL rows.
 
     A body without fragments yields one row with NULL ``fragment_pos``; a
     fragment without sentences yields one row with NULL ``sentence_pos``.
-    Those rows carry the NaN of the roll-up.  With ``partitioned`` the
-    comments are first hash partitioned by ``comment_id``.
+    Those rows carry the NaN of the roll-up.  With ``partitioned`` the rows
+    are first hash partitioned by the document ``key``.
     """
-    keep = list(keep)
-    base = comments.where(F.col("body").isNotNull()).select("comment_id", *keep, "body")
+    ids = [*key, *keep]
+    base = comments.where(F.col("body").isNotNull()).select(*ids, "body")
     if partitioned:
-        base = base.repartition("comment_id")
+        base = base.repartition(*key)
     frags = base.select(
-        "comment_id", *keep,
-        F.posexplode_outer(fragments_of(F.col("body"))).alias("fragment_pos", "fragment"))
+        *ids, F.posexplode_outer(fragments_of(F.col("body"))).alias("fragment_pos", "fragment"))
     return frags.select(
-        "comment_id", *keep, "fragment_pos",
+        *ids, "fragment_pos",
         F.posexplode_outer(sentences_of(F.col("fragment"))).alias("sentence_pos", "sentence"))
 
 
-def fragment_means(classes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def fragment_means(classes: DataFrame, keep: Sequence[str] = (),
+                   key: Sequence[str] = ("comment_id",)) -> DataFrame:
     """Mean class per fragment; NaN for a fragment without sentences."""
-    return classes.groupBy("comment_id", *keep, "fragment_pos").agg(
-        F.coalesce(F.avg("sentiment_class"), NAN).alias("sentiment"))
+    return classes.groupBy(*key, *keep, "fragment_pos").agg(
+        F.coalesce(F.avg("sentiment_class"), _nan()).alias("sentiment"))
 
 
-def comment_means(fragments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Unweighted mean of fragment means per comment; NaN if any is NaN or none exist."""
-    return fragments.groupBy("comment_id", *keep).agg(
-        F.coalesce(F.avg("sentiment"), NAN).alias("sentiment"))
+def comment_means(fragments: DataFrame, keep: Sequence[str] = (),
+                  key: Sequence[str] = ("comment_id",)) -> DataFrame:
+    """Unweighted mean of fragment means per document; NaN if any is NaN or none exist."""
+    return fragments.groupBy(*key, *keep).agg(
+        F.coalesce(F.avg("sentiment"), _nan()).alias("sentiment"))
 
 
 def score_comments(comments: DataFrame, lexicon: DataFrame | None = None,
-                   scorer: Scorer | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """Sentiment of every comment with a non-null body.
-
-    Returns ``(comment_id, *keep, sentiment)``; sentiment is NaN when the
-    comment is unscorable.  Sentences are classed by ``scorer`` when given,
-    else by ``lexicon``.
+                   scorer: Scorer | None = None, keep: Sequence[str] = (),
+                   key: Sequence[str] = ("comment_id",)) -> DataFrame:
+    """Sentiment of every document with a non-null body.
+
+    Returns ``(*key, *keep, sentiment)``; sentiment is NaN when the document
+    is unscorable.  Sentences are classed by ``scorer`` when given, else by
+    ``lexicon``.  ``key`` names the columns that identify a document
+    (``comment_id`` for comments).
     """
     if scorer is None:
         if lexicon is None:
             raise ValueError("score_comments needs a lexicon or a scorer")
         scorer = lexicon_scorer(lexicon)
-    classes = scorer(sentence_frame(comments, keep))
-    return comment_means(fragment_means(classes, keep), keep)
+    classes = scorer(sentence_frame(comments, keep, key=key))
+    return comment_means(fragment_means(classes, keep, key), keep, key)
 
 
 def score_fragments(comments: DataFrame, lexicon: DataFrame | None = None,
