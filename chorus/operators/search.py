@@ -116,3 +116,28 @@ def select_topic(comments: DataFrame, term: str, min_votes: int | None = None,
     if min_votes is not None:
         matched = filter_range(matched, "votescore", min_votes)
     return top_by_votes(matched, rows) if order == "votescore" else matched
+
+
+def multi_term_relevance(comments: DataFrame, terms: DataFrame) -> DataFrame:
+    """BM25 relevance of every comment for every term of ``terms`` it contains.
+
+    ``terms`` has one column ``term`` of normalised, distinct terms.  One pass
+    tokenises every body and keeps only tokens in the (broadcast when small)
+    term set, so all terms cost one scan; ``(comment_id, term)`` counts then
+    cross the shuffle only for real matches.  Returns
+    ``(term, comment_id, votescore, relevance)``.
+    """
+    from chorus.operators.joins import broadcast_if_small
+
+    toks = comments.where(F.col("body").isNotNull()).select(
+        "comment_id", "votescore", search_tokens_of(F.col("body")).alias("toks"))
+    stats = toks.agg(F.count("*").alias("n_docs"), F.avg(F.size("toks")).alias("avgdl"))
+    occ = toks.select("comment_id", "votescore", F.size("toks").alias("dl"),
+                      F.explode("toks").alias("term"))
+    occ = occ.join(broadcast_if_small(terms.select("term")), "term", "left_semi")
+    tfs = occ.groupBy("term", "comment_id", "votescore", "dl").agg(F.count("*").alias("tf"))
+    dfs = tfs.groupBy("term").agg(F.count("*").alias("df"))
+    joined = tfs.join(dfs, "term").crossJoin(F.broadcast(stats))
+    rel = bm25(F.col("tf").cast("double"), F.col("dl").cast("double"), F.col("n_docs").cast("double"),
+               F.col("df").cast("double"), F.col("avgdl"))
+    return joined.select("term", "comment_id", "votescore", rel.alias("relevance"))
