@@ -46,6 +46,16 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """'file', 'dir' or None (absent) for a path on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    return "dir" if fs.getFileStatus(hpath).isDirectory() else "file"
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path for a file: URI or plain path, else None."""
     if path.startswith("file:"):

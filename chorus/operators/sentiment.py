@@ -57,16 +57,16 @@ def prepare_lexicon(lexicon: DataFrame) -> DataFrame:
     return broadcast_if_small(lexicon.select("word", F.col("valence").cast("int").alias("valence")))
 
 
-def lexicon_classes(sentences: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Class every sentence by the lexicon.
+def lexicon_totals(sentences: DataFrame, lexicon: DataFrame, key: Sequence[str],
+                   text_col: str = "sentence") -> DataFrame:
+    """Summed token valence of every sentence: ``(*key, total)``.
 
-    ``sentences`` has the columns in ``key`` plus ``sentence``; a NULL sentence
-    (a placeholder for a fragment without sentences) gets a NULL class.  Each
-    token scores its valence (0 when absent); 'no', 'not', 'never' and words
-    ending in n't score 0 and flip the sign of the next token.
+    Each token scores its valence (0 when absent); 'no', 'not', 'never' and
+    words ending in n't score 0 and flip the sign of the next token.  A NULL
+    sentence gets a NULL total.
     """
     key = list(key)
-    with_tokens = sentences.select(*key, scoring_tokens_of(F.col("sentence")).alias("tokens"))
+    with_tokens = sentences.select(*key, scoring_tokens_of(F.col(text_col)).alias("tokens"))
     flagged = with_tokens.select(
         *key,
         F.explode_outer(
@@ -86,11 +86,18 @@ def lexicon_classes(sentences: DataFrame, lexicon: DataFrame, key: Sequence[str]
         .otherwise(F.coalesce(F.col("valence"), F.lit(0))
                    * F.when(F.col("negated"), F.lit(-1)).otherwise(F.lit(1)))
     )
-    return (
-        scored.groupBy(*key)
-        .agg(F.sum(token_score).alias("total"))
+    return scored.groupBy(*key).agg(F.sum(token_score).alias("total"))
+
+
+def lexicon_classes(sentences: DataFrame, lexicon: DataFrame, key: Sequence[str],
+                    text_col: str = "sentence") -> DataFrame:
+    """Class every sentence by the lexicon; a NULL sentence gets a NULL class.
+
+    ``sentences`` has the columns in ``key`` plus the text column.
+    """
+    key = list(key)
+    return lexicon_totals(sentences, lexicon, key, text_col) \
         .select(*key, class_of_sum(F.col("total")).alias("sentiment_class"))
-    )
 
 
 def lexicon_scorer(lexicon: DataFrame) -> Scorer:
