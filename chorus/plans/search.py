@@ -65,21 +65,21 @@ def top_voted_comments(spark: SparkSession, tables_dir: str, term: str = "reddit
 def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per search token: comments containing it and its total occurrences.
 
-    One generator emits every occurrence plus one marker per distinct token
-    of a comment, so a single hash aggregate yields both counts.
+    Occurrences come from every token, comment counts from each comment's
+    distinct tokens; both feed one hash aggregate whose partial step runs in
+    every task, so a token as common as 'the' crosses the shuffle once per
+    task.  Two plain generators measured faster than one generator building
+    structs in an array lambda.
     """
-    toks = _comments(spark, tables_dir).where(F.col("body").isNotNull()) \
+    bodies = _comments(spark, tables_dir).where(F.col("body").isNotNull()) \
         .select(search_tokens_of(F.col("body")).alias("toks"))
-    marks = F.concat(
-        F.transform("toks", lambda t: F.struct(t.alias("token"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
-        F.transform(F.array_distinct("toks"),
-                    lambda t: F.struct(t.alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))),
-    )
+    occurrences = bodies.select(F.explode("toks").alias("token"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))
+    documents = bodies.select(F.explode(F.array_distinct("toks")).alias("token"),
+                              F.lit(0).alias("occ"), F.lit(1).alias("doc"))
     return (
-        toks.select(F.explode(marks).alias("m"))
-        .groupBy(F.col("m.token").alias("token"))
-        .agg(F.sum("m.doc").cast("long").alias("n_comments"),
-             F.sum("m.occ").cast("long").alias("n_occurrences"))
+        occurrences.unionByName(documents)
+        .groupBy("token")
+        .agg(F.sum("doc").cast("long").alias("n_comments"), F.sum("occ").cast("long").alias("n_occurrences"))
     )
 
 
