@@ -9,7 +9,7 @@ from chorus.config import new_output_dir
 from chorus.operators import sentiment as S
 from chorus.operators import text as X
 from chorus.operators.counts import count_words
-from chorus.plans.reference_sql import SCORING_CTES, WORDS_CTES, with_ctes
+from chorus.plans.sql_steps import SCORING_CTES, WORDS_CTES, with_ctes
 from chorus.sources.sinks import write_result
 from chorus.sources.tables import read_table
 

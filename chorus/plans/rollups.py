@@ -17,7 +17,7 @@ from chorus.functions.time import utc_date
 from chorus.operators import sentiment as S
 from chorus.operators import text as X
 from chorus.operators.counts import top_n_per_group
-from chorus.plans.reference_sql import SCORING_CTES, SEARCH_CTES, WORDS_CTES, with_ctes
+from chorus.plans.sql_steps import SCORING_CTES, SEARCH_CTES, WORDS_CTES, with_ctes
 from chorus.sources.tables import read_table
 
 
@@ -55,9 +55,14 @@ def sentiment_by_votescore(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_negative_comments(spark: SparkSession, tables_dir: str, per_forum: int = 10) -> DataFrame:
-    """The ``per_forum`` lowest-scored comments of every forum, ranked from 1."""
+    """The ``per_forum`` lowest-scored comments of every forum, ranked from 1.
+
+    Scores are means of means, so equal scores reached by different sums can
+    differ in their last bits; ranking on the score rounded to 12 places makes
+    such scores tie, and ties go to the smaller comment id.
+    """
     scores = S.drop_unscored(_scores_by(spark, tables_dir, "forum"))
-    ranked = top_n_per_group(scores, ["forum"], [F.asc("sentiment"), F.asc("comment_id")], per_forum)
+    ranked = top_n_per_group(scores, ["forum"], [F.asc(F.round("sentiment", 12)), F.asc("comment_id")], per_forum)
     return ranked.select("forum", "comment_id", "sentiment", F.col("rank").cast("int"))
 
 
@@ -140,7 +145,7 @@ SENTIMENT_BY_VOTESCORE_SQL = _summary_sql("votescore", "votescore", "votescore I
 MOST_NEGATIVE_COMMENTS_SQL = with_ctes(SCORING_CTES) + """
 SELECT forum, comment_id, sentiment, rank::INTEGER AS rank FROM (
   SELECT forum, comment_id, sentiment,
-         row_number() OVER (PARTITION BY forum ORDER BY sentiment, comment_id) AS rank
+         row_number() OVER (PARTITION BY forum ORDER BY round(sentiment, 12), comment_id) AS rank
   FROM c_scored WHERE is_scored) WHERE rank <= 10
 """
 

@@ -9,7 +9,7 @@ from chorus.functions.text import normalize_term, normalized_term_col, search_to
 from chorus.operators import search as Q
 from chorus.operators.counts import top_n
 from chorus.operators.joins import broadcast_if_small
-from chorus.plans.reference_sql import SEARCH_CTES, with_ctes
+from chorus.plans.sql_steps import SEARCH_CTES, with_ctes
 from chorus.sources.tables import read_table
 
 

@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference queries of the jobs.
+"""DuckDB SQL fragments shared by the checking queries of the jobs.
 
-The jobs' own reference SQL (used by the test-suite to check the Spark plans
+The jobs' own checking SQL (used by the test-suite to check the Spark plans
 on small tables) is built from these common table expressions over views
 named like the stored tables.
 """

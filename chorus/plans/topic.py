@@ -17,7 +17,7 @@ from chorus.operators import search as Q
 from chorus.operators import sentiment as S
 from chorus.operators import text as X
 from chorus.operators.counts import count_words, top_n, top_n_per_group
-from chorus.plans.reference_sql import SCORING_CTES, SEARCH_CTES, WORDS_CTES, with_ctes
+from chorus.plans.sql_steps import SCORING_CTES, SEARCH_CTES, WORDS_CTES, with_ctes
 from chorus.sources.sinks import write_result
 from chorus.sources.tables import read_table
 
