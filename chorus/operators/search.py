@@ -17,7 +17,7 @@ K1 = 1.2
 B = 0.75
 
 
-def match_term(comments: DataFrame, term: str, body_col: str = "body") -> DataFrame:
+def filter_term(comments: DataFrame, term: str, body_col: str = "body") -> DataFrame:
     """Rows of ``comments`` whose body contains ``term`` as a whole search token.
 
     A plain substring test runs first, so only candidate bodies are tokenised.
@@ -75,7 +75,7 @@ def score_relevance(comments: DataFrame, term: str, body_col: str = "body") -> D
     """
     t = normalize_term(term)
     stats = corpus_stats(comments, t, body_col)
-    matches = match_term(comments, t, body_col).withColumn("_toks", search_tokens_of(F.col(body_col)))
+    matches = filter_term(comments, t, body_col).withColumn("_toks", search_tokens_of(F.col(body_col)))
     with_tf = matches.withColumn("_tf", F.size(F.filter("_toks", lambda x: x == F.lit(t)))) \
         .withColumn("_dl", F.size("_toks"))
     joined = with_tf.crossJoin(F.broadcast(stats))
@@ -112,7 +112,7 @@ def select_topic(comments: DataFrame, term: str, min_votes: int | None = None,
         selected = filter_range(score_relevance(comments, t), "votescore", min_votes) \
             if min_votes is not None else score_relevance(comments, t)
         return top_by_relevance(selected, rows)
-    matched = match_term(comments, t)
+    matched = filter_term(comments, t)
     if min_votes is not None:
         matched = filter_range(matched, "votescore", min_votes)
     return top_by_votes(matched, rows) if order == "votescore" else matched
@@ -141,3 +141,60 @@ def multi_term_relevance(comments: DataFrame, terms: DataFrame) -> DataFrame:
     rel = bm25(F.col("tf").cast("double"), F.col("dl").cast("double"), F.col("n_docs").cast("double"),
                F.col("df").cast("double"), F.col("avgdl"))
     return joined.select("term", "comment_id", "votescore", rel.alias("relevance"))
+
+
+def id_range_blocks(ids: DataFrame, id_col: str, block_rows: int, rel_error: float | None = None) -> list[float]:
+    """Cut points that split the ``id_col`` values of ``ids`` into ranges of about ``block_rows``.
+
+    The points are approximate quantiles (one per block boundary, so their
+    number grows with the table divided by ``block_rows``, not with the table).
+    The default rank error is a tenth of a block, so blocks stay within about
+    20% of ``block_rows``.
+    """
+    n = ids.count()
+    k = max(1, -(-n // block_rows))
+    if k == 1:
+        return []
+    eps = rel_error if rel_error is not None else 0.1 / k
+    cuts = ids.select(F.col(id_col).cast("double").alias("_id")) \
+        .approxQuantile("_id", [i / k for i in range(1, k)], eps)
+    return sorted(set(cuts))
+
+
+def with_id_block(df: DataFrame, id_col: str, cuts: list[float], block_col: str = "block") -> DataFrame:
+    """Add the 0-based number of the id range each row falls in (ranges ascend with the id)."""
+    from pyspark.ml.feature import Bucketizer
+
+    if not cuts:
+        return df.withColumn(block_col, F.lit(0))
+    tmp = f"_{block_col}_id"
+    splits = [float("-inf"), *cuts, float("inf")]
+    staged = df.withColumn(tmp, F.col(id_col).cast("double"))
+    return Bucketizer(splits=splits, inputCol=tmp, outputCol=block_col).transform(staged) \
+        .withColumn(block_col, F.col(block_col).cast("int")).drop(tmp)
+
+
+def token_postings(comments: DataFrame, body_col: str = "body") -> DataFrame:
+    """``(comment_id, token)`` once for each distinct search token of each non-null body."""
+    return comments.where(F.col(body_col).isNotNull()).select(
+        "comment_id", F.explode(F.array_distinct(search_tokens_of(F.col(body_col)))).alias("token"))
+
+
+def blocked_postings(comments: DataFrame, block_rows: int = 1_000_000) -> DataFrame:
+    """The word-to-comments index cut into bounded blocks of ascending comment ids.
+
+    One row per token and id range holding any of its comments: ``(token,
+    block, first_comment_id, comment_ids, n_comments)``.  A row holds at most
+    the comments of one range (about ``block_rows``), so a token found in a
+    third of all comments becomes many bounded rows built by many tasks, not
+    one unbounded list.  Concatenating a token's blocks in ``block`` order
+    gives all its comment ids in ascending order.
+    """
+    cuts = id_range_blocks(comments.where(F.col("body").isNotNull()).select("comment_id"),
+                           "comment_id", block_rows)
+    postings = with_id_block(token_postings(comments), "comment_id", cuts)
+    return postings.groupBy("token", "block").agg(
+        F.min("comment_id").alias("first_comment_id"),
+        F.sort_array(F.collect_list("comment_id")).alias("comment_ids"),
+        F.count("*").alias("n_comments"),
+    )

@@ -89,7 +89,7 @@ def lexicon_totals(sentences: DataFrame, lexicon: DataFrame, key: Sequence[str],
     return scored.groupBy(*key).agg(F.sum(token_score).alias("total"))
 
 
-def lexicon_classes(sentences: DataFrame, lexicon: DataFrame, key: Sequence[str],
+def classify_sentences(sentences: DataFrame, lexicon: DataFrame, key: Sequence[str],
                     text_col: str = "sentence") -> DataFrame:
     """Class every sentence by the lexicon; a NULL sentence gets a NULL class.
 
@@ -104,7 +104,7 @@ def lexicon_scorer(lexicon: DataFrame) -> Scorer:
     """A scorer that classes sentences by ``lexicon``."""
     def score(sentences: DataFrame) -> DataFrame:
         key = [c for c in sentences.columns if c != "sentence"]
-        return lexicon_classes(sentences, lexicon, key)
+        return classify_sentences(sentences, lexicon, key)
     return score
 
 
@@ -153,6 +153,18 @@ def model_class_udf(load_model: Callable[[], Callable[[list[str]], Sequence[int]
     return classify
 
 
+def classify_with_model(sentences: DataFrame,
+                        load_model: Callable[[], Callable[[list[str]], Sequence[int]]],
+                        batch_size: int = 1024, text_col: str = "sentence") -> DataFrame:
+    """Class every sentence with a user-supplied model, keeping the other columns as the key.
+
+    The model is loaded once per Python worker and fed Arrow batches of texts.
+    """
+    classify = model_class_udf(load_model, batch_size)
+    key = [c for c in sentences.columns if c != text_col]
+    return sentences.select(*key, classify(F.col(text_col)).alias("sentiment_class"))
+
+
 def model_scorer(load_model: Callable[[], Callable[[list[str]], Sequence[int]]],
                  batch_size: int = 1024) -> Scorer:
     """A scorer that classes sentences by a user-supplied model."""
@@ -184,14 +196,14 @@ def sentence_frame(comments: DataFrame, keep: Sequence[str] = (), partitioned: b
         F.posexplode_outer(sentences_of(F.col("fragment"))).alias("sentence_pos", "sentence"))
 
 
-def fragment_means(classes: DataFrame, keep: Sequence[str] = (),
+def fragment_sentiment(classes: DataFrame, keep: Sequence[str] = (),
                    key: Sequence[str] = ("comment_id",)) -> DataFrame:
     """Mean class per fragment; NaN for a fragment without sentences."""
     return classes.groupBy(*key, *keep, "fragment_pos").agg(
         F.coalesce(F.avg("sentiment_class"), _nan()).alias("sentiment"))
 
 
-def comment_means(fragments: DataFrame, keep: Sequence[str] = (),
+def comment_sentiment(fragments: DataFrame, keep: Sequence[str] = (),
                   key: Sequence[str] = ("comment_id",)) -> DataFrame:
     """Unweighted mean of fragment means per document; NaN if any is NaN or none exist."""
     return fragments.groupBy(*key, *keep).agg(
@@ -213,7 +225,7 @@ def score_comments(comments: DataFrame, lexicon: DataFrame | None = None,
             raise ValueError("score_comments needs a lexicon or a scorer")
         scorer = lexicon_scorer(lexicon)
     classes = scorer(sentence_frame(comments, keep, key=key))
-    return comment_means(fragment_means(classes, keep, key), keep, key)
+    return comment_sentiment(fragment_sentiment(classes, keep, key), keep, key)
 
 
 def score_fragments(comments: DataFrame, lexicon: DataFrame | None = None,
@@ -222,7 +234,7 @@ def score_fragments(comments: DataFrame, lexicon: DataFrame | None = None,
     if scorer is None:
         scorer = lexicon_scorer(lexicon)
     classes = scorer(sentence_frame(comments))
-    return fragment_means(classes).where(F.col("fragment_pos").isNotNull())
+    return fragment_sentiment(classes).where(F.col("fragment_pos").isNotNull())
 
 
 def sentence_classes(comments: DataFrame, lexicon: DataFrame | None = None,

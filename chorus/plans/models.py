@@ -77,7 +77,7 @@ def sentence_classes_model(spark: SparkSession, tables_dir: str,
 def lexicon_classifier_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of (label, lexicon class) over the usable labelled sentences."""
     usable = M.usable_labels(read_table(spark, tables_dir, "labeled_sentences"))
-    classes = S.lexicon_classes(usable.select("sentence_id", "text"),
+    classes = S.classify_sentences(usable.select("sentence_id", "text"),
                                 read_table(spark, tables_dir, "lexicon"), ["sentence_id"], "text")
     return usable.select("sentence_id", "label").join(classes, "sentence_id") \
         .groupBy("label", F.col("sentiment_class").alias("predicted_class")) \

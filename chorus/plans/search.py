@@ -20,7 +20,7 @@ def _comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def term_matches(spark: SparkSession, tables_dir: str, term: str = "reddit") -> DataFrame:
     """Ids of the comments that contain ``term`` as a whole word, case ignored."""
     t = normalize_term(term)
-    return Q.match_term(_comments(spark, tables_dir), t).select("comment_id")
+    return Q.filter_term(_comments(spark, tables_dir), t).select("comment_id")
 
 
 def vote_range_filter(spark: SparkSession, tables_dir: str, low: int | None = 2,
@@ -54,7 +54,7 @@ def top_voted_comments(spark: SparkSession, tables_dir: str, term: str = "reddit
                        min_votes: int | None = 2, rows: int = 100) -> DataFrame:
     """The ``rows`` highest-voted matches with ``votescore >= min_votes``, ranked from 1."""
     t = normalize_term(term)
-    matched = Q.match_term(_comments(spark, tables_dir).select("comment_id", "votescore", "body"), t)
+    matched = Q.filter_term(_comments(spark, tables_dir).select("comment_id", "votescore", "body"), t)
     if min_votes is not None:
         matched = Q.filter_range(matched, "votescore", min_votes)
     ranked = top_n(matched.select("comment_id", "votescore"),
@@ -83,20 +83,32 @@ def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def inverted_index(spark: SparkSession, tables_dir: str, block_rows: int = 1_000_000) -> DataFrame:
     """Token to the sorted ids of the comments containing it, with the list length.
 
-    Each comment contributes each of its distinct tokens once; lists are
-    built with partial aggregation per task and merged per token.
+    The lists are first built as bounded blocks of ascending ids
+    (``inverted_index_blocks``), so grouping and sorting run in many tasks;
+    this form then joins each token's blocks into one list, which for a very
+    common token is as long as the share of comments holding it.
     """
-    postings = _comments(spark, tables_dir).where(F.col("body").isNotNull()).select(
-        "comment_id", F.explode(F.array_distinct(search_tokens_of(F.col("body")))).alias("token"))
-    return postings.groupBy("token").agg(
-        F.array_sort(F.collect_list("comment_id")).alias("comment_ids"),
-        F.count("*").alias("n_comments"),
+    blocks = Q.blocked_postings(_comments(spark, tables_dir), block_rows)
+    return blocks.groupBy("token").agg(
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("block", "comment_ids"))),
+                              lambda b: b["comment_ids"])).alias("comment_ids"),
+        F.sum("n_comments").alias("n_comments"),
     )
 
 
+def inverted_index_blocks(spark: SparkSession, tables_dir: str, block_rows: int = 1_000_000) -> DataFrame:
+    """The word-to-comments index as bounded rows: one per token and comment-id range.
+
+    ``(token, block, first_comment_id, comment_ids, n_comments)``; a lookup
+    reads a token's rows in ``block`` order, and no row holds more than about
+    ``block_rows`` ids however common the token is.
+    """
+    return Q.blocked_postings(_comments(spark, tables_dir), block_rows)
+
+
 def term_match_counts(spark: SparkSession, tables_dir: str, min_votes: int = 2) -> DataFrame:
     """For each valid term in the request queue: matches, and matches reaching ``min_votes``."""
     terms = (read_table(spark, tables_dir, "topic_requests")

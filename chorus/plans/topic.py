@@ -93,7 +93,7 @@ def topic_daily_sentiment(spark: SparkSession, tables_dir: str, term: str = "red
     """Per UTC day of posting: matches reaching ``min_votes``, scored count, mean score."""
     t = normalize_term(term)
     comments = read_table(spark, tables_dir, "comments")
-    matched = Q.match_term(comments, t)
+    matched = Q.filter_term(comments, t)
     if min_votes is not None:
         matched = Q.filter_range(matched, "votescore", min_votes)
     dated = matched.select("comment_id", utc_date(F.col("created_at")).alias("day"), "body")

@@ -103,7 +103,7 @@ def start_topic_word_counts(spark: SparkSession, comments_path: str, term: str,
     """
     t = normalize_term(term)
     stream = table_stream(spark, comments_path, COMMENTS, max_files_per_trigger)
-    words = X.split_words(Q.match_term(stream.select("comment_id", "body"), t))
+    words = X.split_words(Q.filter_term(stream.select("comment_id", "body"), t))
     counts = words.groupBy("word").agg(F.count("*").alias("n"))
     return start_query(counts, lambda df, i: write_batch(df, out, i), checkpoint, available_now,
                        mode="update", processing_time=processing_time)

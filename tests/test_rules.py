@@ -112,7 +112,7 @@ def test_words_keep_case_punctuation_and_empty_words(search_rows):
 
 
 def test_term_match_vote_filter_and_orders(search_rows):
-    ids = sorted(r.comment_id for r in Q.match_term(search_rows, "reddit").collect())
+    ids = sorted(r.comment_id for r in Q.filter_term(search_rows, "reddit").collect())
     assert ids == [1, 2, 3, 5, 6]
     ranged = sorted(r.comment_id for r in Q.filter_range(search_rows, "votescore", 2).collect())
     assert ranged == [1, 2, 4, 5]
