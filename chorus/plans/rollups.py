@@ -49,6 +49,20 @@ def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _summary(_scores_by(spark, tables_dir, "day", utc_date(F.col("created_at"))), "day")
 
 
+def forum_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per forum and UTC day of posting: bodies, scored comments and their mean score.
+
+    The time series behind ``forum_sentiment``.  Scoring keeps its single
+    shuffle on ``comment_id``; the roll-up then groups on (forum, day), so a
+    forum holding a third of all comments spreads over its days, and the
+    partial aggregate in every task sends one row per group it saw.
+    """
+    comments = read_table(spark, tables_dir, "comments").withColumn("day", utc_date(F.col("created_at")))
+    scores = S.score_comments(comments, read_table(spark, tables_dir, "lexicon"), keep=["forum", "day"])
+    return scores.groupBy("forum", "day").agg(F.count("*").alias("n_comments"), *S.sentiment_summary()) \
+        .select("forum", "day", "n_comments", "n_scored", "avg_sentiment")
+
+
 def sentiment_by_votescore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per non-null vote score: bodies, scored comments and their mean score."""
     return _summary(_scores_by(spark, tables_dir, "votescore"), "votescore")
@@ -140,6 +154,12 @@ FROM c_scored WHERE {where} GROUP BY 1
 FORUM_SENTIMENT_SQL = _summary_sql("forum", "forum")
 AUTHOR_SENTIMENT_SQL = _summary_sql("author", "author", "author IS NOT NULL")
 DAILY_SENTIMENT_SQL = _summary_sql("CAST(timezone('UTC', created_at) AS DATE)", "day")
+FORUM_DAILY_SENTIMENT_SQL = with_ctes(SCORING_CTES) + """
+SELECT forum, CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS n_comments,
+       count(*) FILTER (WHERE is_scored) AS n_scored,
+       coalesce(avg(sentiment) FILTER (WHERE is_scored), 0.0) AS avg_sentiment
+FROM c_scored GROUP BY 1, 2
+"""
 SENTIMENT_BY_VOTESCORE_SQL = _summary_sql("votescore", "votescore", "votescore IS NOT NULL")
 
 MOST_NEGATIVE_COMMENTS_SQL = with_ctes(SCORING_CTES) + """

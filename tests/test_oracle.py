@@ -1,4 +1,4 @@
-"""Each exactly defined job against its DuckDB reference SQL.
+"""Each exactly defined job against its DuckDB checking SQL.
 
 Runs on the smallest tables and on the odd copy (nulls, repeated rows and
 keys).  Floats are compared to 6 places and NaN equals NaN.
@@ -24,6 +24,7 @@ CASES = [
     (topic, "topic_top_words"), (topic, "topic_daily_sentiment"), (topic, "forum_topic_sentiment"),
     (topic, "approx_topic_heavy_words"),
     (rollups, "forum_sentiment"), (rollups, "author_sentiment"), (rollups, "daily_sentiment"),
+    (rollups, "forum_daily_sentiment"),
     (rollups, "sentiment_by_votescore"), (rollups, "most_negative_comments"),
     (rollups, "forum_top_words"), (rollups, "comment_quality_report"),
 ]
@@ -31,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, module, name, which):
+def test_matches_checking_sql(spark, request, module, name, which):
     tables_dir = request.getfixturevalue(which)
     got = rows_of(getattr(module, name)(spark, tables_dir))
     want = duck_rows(tables_dir, getattr(module, name.upper() + "_SQL"))
