@@ -1,5 +1,6 @@
 """Streaming jobs: forum sentiment, topic word counts, hourly change counts,
-reply ingestion, and the comment collection kept current from the change feed.
+reply ingestion, and the comment collection and its scores kept current from
+the change feed.
 
 Each has a ``start_*`` function that starts the stream (any trigger), a
 ``*_result`` function that reads the current result from the output folder,
@@ -9,12 +10,14 @@ input and returns the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from chorus.config import join_path
+from chorus.config import join_path, path_kind
 from chorus.functions.text import normalize_term
 from chorus.operators import changes as C
 from chorus.operators import replies as R
@@ -24,6 +27,7 @@ from chorus.operators import text as X
 from chorus.operators.joins import broadcast_if_small
 from chorus.sources.tables import COMMENT_UPDATES, COMMENTS, SEARCH_RESPONSES, read_table, table_path
 from chorus.streaming.common import (
+    batch_folder,
     default_dirs,
     latest_per_key,
     read_batches,
@@ -228,7 +232,8 @@ ROW_REJECTS = T.StructType([
 def start_comment_updates(spark: SparkSession, snapshot: DataFrame, updates_path: str, out: str,
                           checkpoint: str, available_now: bool = False,
                           max_files_per_trigger: int | None = None,
-                          processing_time: str | None = None) -> StreamingQuery:
+                          processing_time: str | None = None,
+                          on_states: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Keep the collection current from the change feed.
 
     Each micro-batch:
@@ -243,6 +248,9 @@ def start_comment_updates(spark: SparkSession, snapshot: DataFrame, updates_path
 
     A late update therefore still takes its place by ``(changed_at,
     update_id)``.  Only the touched comments are rewritten per batch.
+    ``on_states(states, batch_id)``, when given, is called with the states
+    just written (read back from ``<out>/overlay``) so that results derived
+    from the collection can follow it in the same micro-batch.
     """
     stream = table_stream(spark, updates_path, COMMENT_UPDATES, max_files_per_trigger)
     log_dir, overlay_dir, quarantine_dir = (join_path(out, p) for p in ("log", "overlay", "quarantine"))
@@ -265,6 +273,9 @@ def start_comment_updates(spark: SparkSession, snapshot: DataFrame, updates_path
             "present", F.col("forum").isNotNull() | F.col("created_at").isNotNull())
         write_batch(states.select(*OVERLAY.fieldNames()), overlay_dir, batch_id)
         fresh.unpersist()
+        if on_states is not None:
+            written = spark.read.schema(OVERLAY).parquet(batch_folder(overlay_dir, batch_id))
+            on_states(written, batch_id)
 
     return start_query(stream, process, checkpoint, available_now, processing_time=processing_time)
 
@@ -297,3 +308,87 @@ def stream_comment_updates(spark: SparkSession, tables_dir: str, out: str | None
     run_to_end(start_comment_updates, spark=spark, snapshot=snapshot,
                updates_path=table_path(tables_dir, "comment_updates"), out=out, checkpoint=checkpoint)
     return comment_updates_result(spark, snapshot, out)
+
+
+# ---------------------------------------------------------------- comment scores from the feed
+
+SCORE_OVERLAY = T.StructType([
+    T.StructField("comment_id", T.LongType()),
+    T.StructField("sentiment", T.DoubleType()),
+    T.StructField("live", T.BooleanType()),
+])
+
+
+def _is_live(present: Column, body: Column) -> Column:
+    return F.coalesce(present, F.lit(False)) & body.isNotNull()
+
+
+def start_comment_scores(spark: SparkSession, snapshot: DataFrame, lexicon: DataFrame, updates_path: str,
+                         out: str, checkpoint: str, available_now: bool = False,
+                         max_files_per_trigger: int | None = None,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Keep comment scores current from the change feed, rescoring only what changed.
+
+    Runs the collection stream of ``start_comment_updates`` into
+    ``<out>/collection`` and, in the same micro-batch, compares every touched
+    comment's new state with its state before the batch (its latest earlier
+    overlay row, else its snapshot row).  Only comments whose body changed,
+    that were created, or that lost or gained a body or their existence are
+    rescored; their rows go to ``<out>/scores`` with a ``live`` flag, false
+    for comments that no longer have a score.  A vote alone rescores nothing.
+    """
+    collection = join_path(out, "collection")
+    overlay_dir, scores_dir = join_path(collection, "overlay"), join_path(out, "scores")
+    snap = snapshot.select("comment_id", "body")
+
+    def rescore(states: DataFrame, batch_id: int) -> None:
+        touched = broadcast_if_small(states.select("comment_id"))
+        earlier = read_batches(spark, overlay_dir, OVERLAY).where(F.col("batch_id") < batch_id) \
+            .join(touched, "comment_id", "left_semi")
+        prev = latest_per_key(earlier, ["comment_id"], ["body", "present"])
+        from_snap = snap.join(touched, "comment_id", "left_semi").join(prev.select("comment_id"), "comment_id",
+                                                                      "left_anti") \
+            .withColumn("present", F.lit(True))
+        before = prev.unionByName(from_snap).select(
+            "comment_id", F.col("body").alias("body_before"),
+            _is_live(F.col("present"), F.col("body")).alias("live_before"))
+        now = states.select("comment_id", "body", _is_live(F.col("present"), F.col("body")).alias("live"))
+        diff = now.join(before, "comment_id", "left").withColumn("live_before", F.coalesce("live_before", F.lit(False)))
+        changed = diff.where((F.col("live") != F.col("live_before"))
+                             | (F.col("live") & ~F.col("body").eqNullSafe(F.col("body_before")))).persist()
+        rescored = S.score_comments(changed.where(F.col("live")).select("comment_id", "body"), lexicon) \
+            .withColumn("live", F.lit(True))
+        gone = changed.where(~F.col("live")).select("comment_id", F.lit(None).cast("double").alias("sentiment"),
+                                                     F.lit(False).alias("live"))
+        write_batch(rescored.unionByName(gone).select(*SCORE_OVERLAY.fieldNames()), scores_dir, batch_id)
+        changed.unpersist()
+
+    return start_comment_updates(spark, snapshot, updates_path, collection, checkpoint, available_now,
+                                 max_files_per_trigger, processing_time, on_states=rescore)
+
+
+def comment_scores_result(spark: SparkSession, initial_scores: DataFrame, out: str) -> DataFrame:
+    """The current scores: initial rows without a newer score, plus the latest live scores."""
+    overlay = read_batches(spark, join_path(out, "scores"), SCORE_OVERLAY)
+    latest = latest_per_key(overlay, ["comment_id"], ["sentiment", "live"])
+    kept = initial_scores.select("comment_id", "sentiment").join(latest.select("comment_id"), "comment_id",
+                                                                 "left_anti")
+    return kept.unionByName(latest.where(F.col("live")).select("comment_id", "sentiment"))
+
+
+def stream_comment_scores(spark: SparkSession, tables_dir: str, out: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Apply the whole change feed as a stream and return the refreshed comment scores.
+
+    The scores of the snapshot are written once to ``<out>/initial_scores``
+    (kept across restarts); the stream then upserts only changed scores.
+    """
+    out, checkpoint = default_dirs(spark, "stream_comment_scores", out, checkpoint)
+    snapshot = read_table(spark, tables_dir, "comments")
+    lexicon = read_table(spark, tables_dir, "lexicon")
+    initial = join_path(out, "initial_scores")
+    if path_kind(spark, join_path(initial, "_SUCCESS")) != "file":
+        S.score_comments(snapshot, lexicon).write.mode("overwrite").parquet(initial)
+    run_to_end(start_comment_scores, spark=spark, snapshot=snapshot, lexicon=lexicon,
+               updates_path=table_path(tables_dir, "comment_updates"), out=out, checkpoint=checkpoint)
+    return comment_scores_result(spark, spark.read.parquet(initial), out)

@@ -13,6 +13,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from chorus.operators import sentiment as S
 from chorus.plans import changes, replies, rollups
 from chorus.plans.topic import topic_word_counts_of
 from chorus.sources.tables import read_table
@@ -85,3 +86,36 @@ def test_collection_from_the_feed(spark, small):
     assert rows_of(J.comment_updates_result(spark, snapshot, out)) == want
     rejects = rows_of(J.comment_updates_quarantine(spark, snapshot, out))
     assert rejects == rows_of(changes.comment_update_rejects(spark, small))
+
+
+def test_scores_from_the_feed(spark, small):
+    snapshot = read_table(spark, small, "comments")
+    lexicon = read_table(spark, small, "lexicon")
+    out = _two_goes(small, "comment_updates", "updates_path", J.start_comment_scores,
+                    redeliver=True, spark=spark, snapshot=snapshot, lexicon=lexicon)
+    initial = S.score_comments(snapshot, lexicon)
+    merged, _ = changes.merged_collection(snapshot, read_table(spark, small, "comment_updates"))
+    want = rows_of(S.score_comments(merged, lexicon))
+    assert rows_of(J.comment_scores_result(spark, initial, out)) == want
+    assert want == rows_of(changes.refresh_comment_scores(spark, small))
+
+
+def test_a_vote_alone_rescores_nothing(spark, small):
+    snapshot = read_table(spark, small, "comments")
+    lexicon = read_table(spark, small, "lexicon")
+    cid = snapshot.where("body IS NOT NULL").orderBy("comment_id").first().comment_id
+    updates = read_table(spark, small, "comment_updates").limit(0).toPandas()
+    import pandas as pd
+
+    # a made-up vote on an existing comment
+    vote = {c: None for c in updates.columns}
+    vote.update(update_id=1, comment_id=int(cid), kind="vote", votescore=7,
+                changed_at=pd.Timestamp("2030-01-01", tz="UTC"), received_at=pd.Timestamp("2030-01-01", tz="UTC"))
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    spark.createDataFrame(pd.DataFrame([vote]), schema=read_table(spark, small, "comment_updates").schema) \
+        .write.parquet(os.path.join(src, "feed"))
+    work = tempfile.mkdtemp(prefix="stream-out-")
+    run_to_end(J.start_comment_scores, spark=spark, snapshot=snapshot, lexicon=lexicon,
+               updates_path=os.path.join(src, "feed"), out=work, checkpoint=os.path.join(work, "ck"))
+    assert spark.read.parquet(os.path.join(work, "scores")).count() == 0
+    assert spark.read.parquet(os.path.join(work, "collection", "overlay")).count() == 1
