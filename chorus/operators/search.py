@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions.text import normalize_term, search_tokens_of
+from chorus.sources.tables import spread_scan
 
 K1 = 1.2
 B = 0.75
@@ -51,7 +52,7 @@ def corpus_stats(comments: DataFrame, term: str, body_col: str = "body") -> Data
     t = normalize_term(term)
     tokens = search_tokens_of(F.col(body_col))
     return (
-        comments.where(F.col(body_col).isNotNull())
+        spread_scan(comments.where(F.col(body_col).isNotNull()).select(body_col))
         .select(tokens.alias("toks"))
         .agg(
             F.count("*").alias("n_docs"),
@@ -176,7 +177,8 @@ def with_id_block(df: DataFrame, id_col: str, cuts: list[float], block_col: str
 
 def token_postings(comments: DataFrame, body_col: str = "body") -> DataFrame:
     """``(comment_id, token)`` once for each distinct search token of each non-null body."""
-    return comments.where(F.col(body_col).isNotNull()).select(
+    bodies = spread_scan(comments.where(F.col(body_col).isNotNull()).select("comment_id", body_col))
+    return bodies.select(
         "comment_id", F.explode(F.array_distinct(search_tokens_of(F.col(body_col)))).alias("token"))
 
 

@@ -11,7 +11,7 @@ from chorus.operators import text as X
 from chorus.operators.counts import count_words
 from chorus.plans.sql_steps import SCORING_CTES, WORDS_CTES, with_ctes
 from chorus.sources.sinks import write_result
-from chorus.sources.tables import read_table
+from chorus.sources.tables import read_table, spread_scan
 
 
 def _comments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def corpus_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every raw word over the whole collection: ``(word, n)``."""
-    return count_words(X.split_words(_comments(spark, tables_dir)))
+    return count_words(X.split_words(spread_scan(_comments(spark, tables_dir).select("comment_id", "body"))))
 
 
 COMMENT_FRAGMENTS_SQL = with_ctes(SCORING_CTES) + \

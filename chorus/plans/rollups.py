@@ -18,7 +18,7 @@ from chorus.operators import sentiment as S
 from chorus.operators import text as X
 from chorus.operators.counts import top_n_per_group
 from chorus.plans.sql_steps import SCORING_CTES, SEARCH_CTES, WORDS_CTES, with_ctes
-from chorus.sources.tables import read_table
+from chorus.sources.tables import read_table, spread_scan
 
 
 def _scores_by(spark: SparkSession, tables_dir: str, col_name: str, col=None) -> DataFrame:
@@ -82,7 +82,8 @@ def most_negative_comments(spark: SparkSession, tables_dir: str, per_forum: int
 
 def forum_top_words(spark: SparkSession, tables_dir: str, per_forum: int = 20) -> DataFrame:
     """The ``per_forum`` most frequent search tokens of every forum, ranked from 1."""
-    comments = read_table(spark, tables_dir, "comments").where(F.col("body").isNotNull())
+    comments = spread_scan(read_table(spark, tables_dir, "comments").where(F.col("body").isNotNull())
+                           .select("forum", "body"))
     tokens = comments.select("forum", F.explode(search_tokens_of(F.col("body"))).alias("token"))
     counts = tokens.groupBy("forum", "token").agg(F.count("*").alias("n"))
     ranked = top_n_per_group(counts, ["forum"], [F.desc("n"), F.asc("token")], per_forum)
@@ -97,8 +98,9 @@ def approx_distinct_authors(spark: SparkSession, tables_dir: str, rsd: float = 0
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of the distinct raw words of every forum."""
-    comments = read_table(spark, tables_dir, "comments").select("comment_id", "forum", "body")
-    words = comments.where(F.col("body").isNotNull()).select(
+    comments = spread_scan(read_table(spark, tables_dir, "comments").where(F.col("body").isNotNull())
+                           .select("forum", "body"))
+    words = comments.select(
         "forum", F.explode(X.words_of(F.col("body"))).alias("word"))
     return words.groupBy("forum").agg(F.approx_count_distinct("word", rsd).alias("approx_distinct"))
 

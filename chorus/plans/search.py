@@ -10,7 +10,7 @@ from chorus.operators import search as Q
 from chorus.operators.counts import top_n
 from chorus.operators.joins import broadcast_if_small
 from chorus.plans.sql_steps import SEARCH_CTES, with_ctes
-from chorus.sources.tables import read_table
+from chorus.sources.tables import read_table, spread_scan
 
 
 def _comments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     task.  Two plain generators measured faster than one generator building
     structs in an array lambda.
     """
-    bodies = _comments(spark, tables_dir).where(F.col("body").isNotNull()) \
+    bodies = spread_scan(_comments(spark, tables_dir).where(F.col("body").isNotNull()).select("body")) \
         .select(search_tokens_of(F.col("body")).alias("toks"))
     occurrences = bodies.select(F.explode("toks").alias("token"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))
     documents = bodies.select(F.explode(F.array_distinct("toks")).alias("token"),
@@ -115,7 +115,8 @@ def term_match_counts(spark: SparkSession, tables_dir: str, min_votes: int = 2)
              .select(normalized_term_col(F.col("term")).alias("term"))
              .where(F.col("term").isNotNull()).distinct())
     terms = broadcast_if_small(terms)
-    postings = _comments(spark, tables_dir).where(F.col("body").isNotNull()).select(
+    postings = spread_scan(_comments(spark, tables_dir).where(F.col("body").isNotNull())
+                           .select("votescore", "body")).select(
         "votescore", F.explode(F.array_distinct(search_tokens_of(F.col("body")))).alias("token"))
     hits = postings.join(terms, postings["token"] == terms["term"], "left_semi").groupBy("token").agg(
         F.count("*").alias("n_matches"),

@@ -79,6 +79,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return join_path(tables_dir, f"{name}.parquet")
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Deal the rows of a scan with fewer splits than the session has cores over all cores.
+
+    A table stored as one large row group is read by one task, and all text
+    work pipelined into the scan inherits that one task.  Such a scan is
+    repartitioned round-robin to the default parallelism; a scan of many
+    files or row groups, as on a cluster, already has the splits and is
+    returned unchanged, so no shuffle is added there.  Jobs call it where
+    tokenising the whole collection feeds a partial aggregate; scoring needs
+    no call, as it hash partitions by comment id before any text work.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one stored table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(tables_dir, name))
