@@ -109,6 +109,7 @@ def select_topic(comments: DataFrame, term: str, min_votes: int | None = None,
     t = normalize_term(term)
     if order not in ("relevance", "votescore"):
         raise ValueError(f"unknown order {order!r}")
+    comments = spread_scan(comments)
     if order == "relevance" and rows is not None:
         selected = filter_range(score_relevance(comments, t), "votescore", min_votes) \
             if min_votes is not None else score_relevance(comments, t)
