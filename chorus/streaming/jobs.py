@@ -238,8 +238,10 @@ def start_comment_updates(spark: SparkSession, snapshot: DataFrame, updates_path
 
     Each micro-batch:
 
-    1. drops repeated deliveries (within the batch, and against the log of
-       earlier batches) and quarantines rows failing a row-level check;
+    1. drops repeated deliveries by streaming state on ``update_id`` (kept in
+       the checkpoint, so a copy arriving in any later batch is dropped
+       without reading earlier output) and quarantines rows failing a
+       row-level check;
     2. appends the new valid updates to ``<out>/log``;
     3. recomputes the final state of every comment the batch touches from
        its snapshot row and all of its logged updates, in change order, and
@@ -252,14 +254,12 @@ def start_comment_updates(spark: SparkSession, snapshot: DataFrame, updates_path
     just written (read back from ``<out>/overlay``) so that results derived
     from the collection can follow it in the same micro-batch.
     """
-    stream = table_stream(spark, updates_path, COMMENT_UPDATES, max_files_per_trigger)
+    stream = C.drop_redeliveries(table_stream(spark, updates_path, COMMENT_UPDATES, max_files_per_trigger))
     log_dir, overlay_dir, quarantine_dir = (join_path(out, p) for p in ("log", "overlay", "quarantine"))
     snap = snapshot.select(*C.COMMENT_COLUMNS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, log_dir, LOG).where(F.col("batch_id") < batch_id).drop("batch_id")
-        fresh = C.drop_redeliveries(batch).join(earlier.select("update_id"), "update_id", "left_anti") \
-            .withColumn("reason", C.row_reason()).persist()
+        fresh = batch.withColumn("reason", C.row_reason()).persist()
         write_batch(fresh.where(F.col("reason").isNotNull()).select("update_id", "comment_id", "kind", "reason"),
                     quarantine_dir, batch_id)
         write_batch(fresh.where(F.col("reason").isNull()).select(*COMMENT_UPDATES.fieldNames()),
