@@ -131,8 +131,8 @@ def multi_term_relevance(comments: DataFrame, terms: DataFrame) -> DataFrame:
     """
     from chorus.operators.joins import broadcast_if_small
 
-    toks = comments.where(F.col("body").isNotNull()).select(
-        "comment_id", "votescore", search_tokens_of(F.col("body")).alias("toks"))
+    toks = spread_scan(comments.where(F.col("body").isNotNull()).select("comment_id", "votescore", "body")) \
+        .select("comment_id", "votescore", search_tokens_of(F.col("body")).alias("toks"))
     stats = toks.agg(F.count("*").alias("n_docs"), F.avg(F.size("toks")).alias("avgdl"))
     occ = toks.select("comment_id", "votescore", F.size("toks").alias("dl"),
                       F.explode("toks").alias("term"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chorus.config import join_path, new_output_dir
+from chorus.config import join_path, new_output_dir, work_dir
 from chorus.functions.text import normalized_term_col
 from chorus.operators import sentiment as S
 from chorus.operators import text as X
@@ -75,6 +75,18 @@ def select_for_requests(comments: DataFrame, valid: DataFrame) -> DataFrame:
     return ranked.where(F.col("rn") <= F.col("use_rows")).select("request_id", "comment_id")
 
 
+def _selected(spark: SparkSession, comments: DataFrame, valid: DataFrame) -> DataFrame:
+    """``select_for_requests`` computed once and checkpointed to the work folder.
+
+    The selection (one tokenising pass over the collection and the ranking)
+    feeds a size check, the body lookup and the per-request join; without the
+    checkpoint each of them would recompute it.  Its size is bounded by the
+    sum of the request caps, not by the collection.
+    """
+    work_dir(spark)
+    return select_for_requests(comments, valid).checkpoint()
+
+
 def _bodies(comments: DataFrame, selected: DataFrame) -> DataFrame:
     ids = broadcast_if_small(selected.select("comment_id").distinct())
     return comments.join(ids, "comment_id", "left_semi").select("comment_id", "body")
@@ -96,7 +108,7 @@ def topic_request_sentiment(spark: SparkSession, tables_dir: str, out: str | Non
     _quarantine(validated, join_path(base, "quarantine"))
     valid = validated.where(F.col("reason").isNull())
     comments = read_table(spark, tables_dir, "comments")
-    selected = select_for_requests(comments, valid)
+    selected = _selected(spark, comments, valid)
     scores = S.score_comments(_bodies(comments, selected), read_table(spark, tables_dir, "lexicon"))
     per_request = selected.join(scores, "comment_id").groupBy("request_id").agg(*S.sentiment_summary())
     result = valid.select("request_id").join(per_request, "request_id", "left").select(
@@ -117,7 +129,7 @@ def topic_request_word_counts(spark: SparkSession, tables_dir: str, out: str | N
     _quarantine(validated, join_path(base, "quarantine"))
     valid = validated.where(F.col("reason").isNull())
     comments = read_table(spark, tables_dir, "comments")
-    selected = select_for_requests(comments, valid)
+    selected = _selected(spark, comments, valid)
     per_comment = X.split_words(_bodies(comments, selected)).groupBy("comment_id", "word") \
         .agg(F.count("*").alias("n"))
     counts = selected.join(per_comment, "comment_id").groupBy("request_id", "word") \

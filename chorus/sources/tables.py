@@ -90,8 +90,13 @@ def spread_scan(df: DataFrame) -> DataFrame:
     tokenising the whole collection feeds a partial aggregate; scoring needs
     no call, as it hash partitions by comment id before any text work.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (such as Spark Connect) keep the scan as planned
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
