@@ -12,6 +12,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from chorus.operators import sentiment as S
 from chorus.plans import changes, replies, rollups
@@ -78,7 +79,9 @@ def test_hourly_counts_with_redelivery(spark, small):
     assert got == want
 
 
-def test_collection_from_the_feed(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_collection_from_the_feed(spark, request, which):
+    small = request.getfixturevalue(which)
     snapshot = read_table(spark, small, "comments")
     out = _two_goes(small, "comment_updates", "updates_path", J.start_comment_updates,
                     redeliver=True, spark=spark, snapshot=snapshot)
@@ -88,7 +91,9 @@ def test_collection_from_the_feed(spark, small):
     assert rejects == rows_of(changes.comment_update_rejects(spark, small))
 
 
-def test_scores_from_the_feed(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_scores_from_the_feed(spark, request, which):
+    small = request.getfixturevalue(which)
     snapshot = read_table(spark, small, "comments")
     lexicon = read_table(spark, small, "lexicon")
     out = _two_goes(small, "comment_updates", "updates_path", J.start_comment_scores,
