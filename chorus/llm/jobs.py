@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.config import new_output_dir
-from chorus.llm import cosine, lexicon, packing, simhash, token_store
+from chorus.llm import cosine, lexicon, packing, perplexity, quality, simhash, token_store
 from chorus.llm.common import read_named
 from chorus.llm.encoding import tokenizer_json
 
@@ -44,3 +44,13 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more."""
     return cosine.similar_vectors(read_named(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality rules on all documents."""
+    return quality.quality_rules(read_named(spark, tables_dir, "documents"))
+
+
+def perplexity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of all documents under a model of those labelled as good."""
+    return perplexity.judge_perplexity(read_named(spark, tables_dir, "documents"), read_named(spark, tables_dir, "labels"))
