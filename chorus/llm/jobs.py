@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.config import new_output_dir
-from chorus.llm import cosine, lexicon, packing, perplexity, quality, simhash, token_store
+from chorus.llm import cosine, language, lexicon, packing, perplexity, quality, simhash, token_store
 from chorus.llm.common import read_named
 from chorus.llm.encoding import tokenizer_json
 
@@ -54,3 +54,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of all documents under a model of those labelled as good."""
     return perplexity.judge_perplexity(read_named(spark, tables_dir, "documents"), read_named(spark, tables_dir, "labels"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learnt from two thirds of them; ``held_out`` marks the others."""
+    docs = read_named(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = language.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
