@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,3 +45,23 @@ def map_frames(df: DataFrame, f: Callable[[Iterator[pd.DataFrame]], Iterator[pd.
 def map_batches(df: DataFrame, f: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """``map_frames`` for a function of one batch."""
     return map_frames(df, lambda frames: map(f, frames), schema)
+
+
+def judge_batches(df: DataFrame, carry: list[str], inputs: list[str],
+                  f: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """The columns of ``schema`` that ``f`` makes of each batch's ``inputs``, next to a struct ``doc`` of ``carry``.
+
+    The carried columns pass through as they are, so a filter on the new ones
+    needs no join, and their names can't clash.
+    """
+    packed = df.select(F.struct(*carry).alias("doc"), *inputs)
+    made = StructType.fromDDL(schema)
+    target = to_arrow_schema(made)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            frame = f(batch.select(inputs).to_pandas(integer_object_nulls=True))
+            new = pa.RecordBatch.from_pandas(frame, schema=target, preserve_index=False)
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), *new.columns], names=["doc", *target.names])
+
+    return packed.mapInArrow(run, StructType([packed.schema["doc"], *made]))

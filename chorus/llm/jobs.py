@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.config import new_output_dir
-from chorus.llm import cosine, language, lexicon, packing, perplexity, quality, simhash, token_store
+from chorus.llm import cosine, language, lexicon, packing, perplexity, quality, secrets, simhash, token_store
 from chorus.llm.common import read_named
 from chorus.llm.encoding import tokenizer_json
 
@@ -48,12 +48,13 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality rules on all documents."""
-    return quality.quality_rules(read_named(spark, tables_dir, "documents"))
+    return quality.quality_rules(read_named(spark, tables_dir, "documents"), ["doc_id"]).select("doc.*", "*").drop("doc")
 
 
 def perplexity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of all documents under a model of those labelled as good."""
-    return perplexity.judge_perplexity(read_named(spark, tables_dir, "documents"), read_named(spark, tables_dir, "labels"))
+    docs, labels = (read_named(spark, tables_dir, name) for name in ("documents", "labels"))
+    return perplexity.judge_perplexity(docs, labels, ["doc_id", "lang"]).select("doc.*", "*").drop("doc")
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +63,12 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = language.identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in all documents: counts by kind, a digest of the base spans, and all spans."""
+    found = secrets.find_secrets(read_named(spark, tables_dir, "documents"), ["doc_id"])
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = {i})) as long)").alias(f"n_{kind}")
+              for i, kind in enumerate(secrets.BASE)]
+    return found.select("doc.doc_id", *counts, F.sha2(secrets.listing("base"), 256).alias("base_sha256"),
+                        secrets.listing("found").alias("spans"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.llm.characters import code_points, common_characters, symbol_table
-from chorus.llm.common import map_batches, map_frames, materialize
+from chorus.llm.common import judge_batches, map_frames, materialize
 from chorus.operators.joins import broadcast_if_small
 
 SYMBOLS = 64  # 0 stands before a text, 63 for all but the most frequent characters
@@ -93,42 +93,42 @@ def dense(key: str, broadcast) -> np.ndarray:
     return table
 
 
-def judge_perplexity(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, margin: float = 1.1) -> DataFrame:
+def judge_perplexity(docs: DataFrame, labels: DataFrame, carry: list[str], quantile: float = 0.995,
+                     margin: float = 1.1) -> DataFrame:
     """Perplexity of every text under a model of trusted text, and whether to keep it.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``lang``; ``labels`` needs
-    ``doc_id``, ``quality`` and ``toxic``; other columns are ignored.  Trusted
-    are documents labelled of good quality and not toxic.  A text is kept up
-    to ``margin`` times the given quantile of its language's trusted documents
-    that the model wasn't trained on; a language without any, or none, takes
-    the highest threshold.  Null and empty texts have no perplexity and are
-    dropped.  Without trusted text nothing can be judged and all others stay.
-    Repeated labels of a document count once.
+    ``docs`` needs ``doc_id``, ``text`` and ``lang``; the columns in ``carry``
+    are returned in the struct ``doc``.  ``labels`` needs ``doc_id``,
+    ``quality`` and ``toxic``.  Trusted are documents labelled of good quality
+    and not toxic.  A text is kept up to ``margin`` times the given quantile of
+    its language's trusted documents that the model wasn't trained on; a
+    language without any, or none, takes the highest threshold.  Null and
+    empty texts have no perplexity and are dropped.  Without trusted text
+    nothing can be judged and all others stay.  Repeated labels of a document
+    count once.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", "lang")
-    trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long")).distinct()
+    trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
     held_out = F.crc32(F.col("doc_id").cast("string")) % CALIBRATION == 0
-    marked = (docs.join(broadcast_if_small(trusted.withColumn("trusted", F.lit(True))), "doc_id", "left")
-              .withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-              .withColumn("train", F.col("trusted") & ~held_out))
+    marked = (docs.select("doc_id", "text", "lang")
+              .join(broadcast_if_small(trusted.withColumn("trusted", F.lit(True))), "doc_id", "left")
+              .withColumn("train", F.coalesce("trusted", F.lit(False)) & ~held_out))
     table = symbol_table(common_characters(marked.where("train"), SYMBOLS - 2), SYMBOLS - 1)
-    counts = materialize(count_grams(marked, table), "grams")
-    model = probabilities(counts).toPandas()  # bounded by the alphabet, see above
+    model = probabilities(materialize(count_grams(marked, table), "grams")).toPandas()  # bounded, see above
     sent = docs.sparkSession.sparkContext.broadcast((model.code.to_numpy(), np.log(model.p.to_numpy("float64"))))
     key = uuid.uuid4().hex
 
     def score(batch: pd.DataFrame) -> pd.DataFrame:
-        log, out = dense(key, sent), np.full(len(batch), np.nan)
+        log, out = dense(key, sent), [None] * len(batch)
         for i, code in grams(list(batch.text), table):
-            out[i] = np.exp(-log[code].mean(dtype="float64"))
-        return batch.drop(columns="text").assign(perplexity=out)
-
-    scored = materialize(map_batches(marked.select("doc_id", "text", "lang", "trusted", "train"), score,
-                                     "doc_id long, lang string, trusted boolean, train boolean, perplexity double"), "perplexity")
-    limits = (scored.where("trusted and not train and perplexity is not null").groupBy("lang")
-              .agg((F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold")))
-    highest = limits.agg(F.max("threshold")).first()[0]
-    threshold = F.coalesce("threshold", F.lit(highest if highest is not None else float("inf")))
-    return (scored.join(limits, "lang", "left")
-            .select("doc_id", "lang", "perplexity", threshold.alias("threshold"),
-                    F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept")))
+            out[i] = float(np.exp(-log[code].mean(dtype="float64")))
+        return pd.DataFrame({"perplexity": pd.Series(out, dtype="object")})
+
+    scored = lambda rows, columns: judge_batches(rows, columns, ["text"], score, "perplexity double")
+    limits = (scored(marked.where("trusted and not train and text != ''"), ["lang"]).groupBy("doc.lang")
+              .agg((F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold"))).toPandas()
+    by_lang = F.create_map(*(F.lit(x) for r in limits.dropna().itertuples() for x in (r.lang, r.threshold)))
+    highest = F.lit(float(limits.threshold.max()) if len(limits) else float("inf"))
+    judged = scored(docs.withColumn("lang", F.col("lang").cast("string")), [*carry, F.col("lang").alias("judged_as")])
+    threshold = F.coalesce(by_lang[F.col("doc.judged_as")], highest) if len(limits.dropna()) else highest
+    return (judged.withColumn("threshold", threshold).withColumn("doc", F.col("doc").dropFields("judged_as"))
+            .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))))

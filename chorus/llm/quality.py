@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.llm.characters import code_points
-from chorus.llm.common import map_batches, map_frames
+from chorus.llm.common import judge_batches, map_frames
 
 COMMON_WORDS = 50  # of each language
 COUNTED_WORDS = 500_000  # distinct words a counting task holds before it passes them on
@@ -128,11 +128,11 @@ def strays(text: str, references: list) -> tuple[float, float]:
     return best
 
 
-def quality_rules(docs: DataFrame) -> DataFrame:
+def quality_rules(docs: DataFrame, carry: list[str]) -> DataFrame:
     """Measure every text and decide whether to keep it.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``lang``; other columns are
-    ignored.  Returns the measures, ``base_failed`` (fewer than 50 words, or
+    ``docs`` needs ``text`` and ``lang``; the columns in ``carry`` are returned
+    in the struct ``doc``.  Adds the measures, ``base_failed`` (fewer than 50 words, or
     over half of them in repeated passages), the two distances and ``kept``.
     A text is dropped if it fails the base rules or, from 100 words on, strays
     too far from every language.  Null and empty texts have no words and are
@@ -144,13 +144,12 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     def judge(batch: pd.DataFrame) -> pd.DataFrame:
         texts = [t or "" for t in batch.text]
         out = pd.DataFrame([measures(t) for t in texts], columns=MEASURES, dtype="int64")
-        out["class_distance"], out["word_distance"] = zip(*(strays(t, references.value) for t in texts)) or ((), ())
+        out[["class_distance", "word_distance"]] = np.array([strays(t, references.value) for t in texts]).reshape(-1, 2)
         out["base_failed"] = (out.n_words < MIN_WORDS) | (100 * out.n_repeat_words > 50 * out.n_words)
         far = (out.class_distance > MAX_CLASS_DISTANCE) | (out.word_distance > MAX_WORD_DISTANCE)
         judged = (out.n_words >= JUDGED_WORDS) & bool(references.value)
-        return out.assign(doc_id=batch.doc_id, kept=~out.base_failed & ~(judged & far))
+        return out.assign(kept=~out.base_failed & ~(judged & far))
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), judge,
-                       "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                       "n_repeat_words long, class_distance double, word_distance double, base_failed boolean, "
-                       "kept boolean")
+    return judge_batches(docs, carry, ["text"], judge,
+                         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+                         "class_distance double, word_distance double, base_failed boolean, kept boolean")
