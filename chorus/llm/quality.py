@@ -26,7 +26,8 @@ COUNTED_WORDS = 500_000  # distinct words a counting task holds before it passes
 MIN_WORDS = 50  # fewer fail the base rules
 JUDGED_WORDS = 100  # shorter texts are too short for their distance to mean anything
 MAX_CLASS_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.45
+MAX_WORD_DISTANCE = 0.2  # besides what chance adds in a text of n words: CHANCE / sqrt(n)
+CHANCE = 1.8
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -103,7 +104,8 @@ def language_references(docs: DataFrame) -> list[tuple[np.ndarray, dict[bytes, i
               .groupBy("lang", "word").agg(F.sum("n").alias("n")))
     is_class = F.substring("word", 1, 1) == F.lit(b" ")
     rank = F.row_number().over(Window.partitionBy("lang", is_class).orderBy(F.desc("n"), "word"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS).drop("rank")
+    worded = is_class | F.col("word").cast("string").rlike(r"\p{L}")  # marks of a few odd documents aren't the language's
+    top = counts.where(worded).withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS).drop("rank")
     total = counts.where(~is_class).groupBy("lang").agg(F.lit(None).cast("binary").alias("word"), F.sum("n").alias("n"))
     found: dict[str, dict[bytes | None, int]] = {}
     for r in top.union(total).collect():
@@ -146,7 +148,8 @@ def quality_rules(docs: DataFrame, carry: list[str]) -> DataFrame:
         out = pd.DataFrame([measures(t) for t in texts], columns=MEASURES, dtype="int64")
         out[["class_distance", "word_distance"]] = np.array([strays(t, references.value) for t in texts]).reshape(-1, 2)
         out["base_failed"] = (out.n_words < MIN_WORDS) | (100 * out.n_repeat_words > 50 * out.n_words)
-        far = (out.class_distance > MAX_CLASS_DISTANCE) | (out.word_distance > MAX_WORD_DISTANCE)
+        far = (out.class_distance > MAX_CLASS_DISTANCE) | (
+            out.word_distance > MAX_WORD_DISTANCE + CHANCE / np.sqrt(out.n_words.clip(lower=1)))
         judged = (out.n_words >= JUDGED_WORDS) & bool(references.value)
         return out.assign(kept=~out.base_failed & ~(judged & far))
 
