@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from chorus.config import new_output_dir
 from chorus.sources.tables import table_path
 
+SLICE_ROWS = 1000
+
 
 def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored table as it is, without a declared schema."""
@@ -31,12 +33,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``SLICE_ROWS`` rows, so that few texts at a time become Python objects."""
+    return (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS))
+
+
 def map_frames(df: DataFrame, f: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
     """``mapInPandas`` that keeps integers exact in columns that hold nulls."""
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in f(b.to_pandas(integer_object_nulls=True) for b in batches):
+        for frame in f(b.to_pandas(integer_object_nulls=True) for b in slices(batches)):
             yield from pa.Table.from_pandas(frame, schema=target, preserve_index=False).to_batches()
 
     return df.mapInArrow(run, schema)
@@ -59,7 +66,7 @@ def judge_batches(df: DataFrame, carry: list[str], inputs: list[str],
     target = to_arrow_schema(made)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             frame = f(batch.select(inputs).to_pandas(integer_object_nulls=True))
             new = pa.RecordBatch.from_pandas(frame, schema=target, preserve_index=False)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *new.columns], names=["doc", *target.names])

@@ -13,13 +13,14 @@ import functools
 import json
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Callable
 
-import numpy as np
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 500_000  # distinct words a worker remembers before it starts afresh
+MEMO_WORDS = 200_000  # distinct words a worker remembers, besides as many older ones
+MARKS = frozenset(",.!?;:)|")
 ADJACENT_SPACE = re.compile(r"\s\s")
 # Python counts these as white space, the tokenizers don't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -45,16 +46,29 @@ def byte_letters() -> dict[int, str]:
 
 
 class WordMemo(dict):
-    """Values of words, each made on first use."""
+    """Values of words, each made on first use.
 
-    def __init__(self, make: Callable[[str], object]):
+    Once ``limit`` words are known they become the older half; those still in
+    use come back from there, the others go with the next turn.
+    """
+
+    def __init__(self, make: Callable[[str], object], limit: int = MEMO_WORDS):
         super().__init__()
-        self.make = make
+        self.make, self.limit, self.older = make, limit, {}
 
     def __missing__(self, word: str):
-        value = self[word] = self.make(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.make(word)
+        self[word] = value
         return value
 
+    def turn(self) -> None:
+        """Let go of words that are out of use, if there are too many."""
+        if len(self) > self.limit:
+            self.older = dict(self)
+            self.clear()
+
 
 class TextEncoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)``."""
@@ -70,28 +84,35 @@ class TextEncoder:
         self.lowers = "Lowercase" in json.dumps(spec["normalizer"])
         special = [re.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = re.compile(f"({'|'.join(special)})") if special else None
-        self.letters = str.maketrans(byte_letters())
-        self.marks = {mark: self.library_ids(mark) for mark in ",.!?;:)|"}
-        self.memo = WordMemo(lambda word: np.array(self.word_ids(word), "<u4").tobytes())
+        self.letters = byte_letters()
+        self.memo = WordMemo(self.packed_ids)
 
     def library_ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def word_ids(self, word: str) -> list[int]:
         """Ids of a word; one of letters only skips the library's normalising and splitting."""
-        if word[-1:] in self.marks and word[-2:-1].isalpha():
-            # a mark after a letter is always a word of its own
-            return self.word_ids(word[:-1]) + self.marks[word[-1]]
-        space = self.keeps_space and word[:1] == " "
-        bare = word[1:] if space else word
-        if not bare.isalpha() or self.lowers and not bare.isascii() and not unicodedata.is_normalized("NFC", bare):
+        bare = word[1:] if self.keeps_space and word[:1] == " " else word
+        if not bare.isalpha():
             return self.library_ids(word)
         if self.lowers:
-            if not (bare.islower() or bare.isascii()):
+            if not bare.isascii() and not (bare.islower() and unicodedata.is_normalized("NFC", bare)):
                 return self.library_ids(word)
-            bare = bare.lower()
-        raw = (" " + bare if space else bare).encode()
-        return [t.id for t in self.model.tokenize(raw.decode("latin-1").translate(self.letters))]
+            word = bare.lower()
+        if word.isascii():
+            letters = word.replace(" ", self.letters[32])
+        else:
+            letters = word.encode().decode("latin-1").translate(self.letters)
+        return [t.id for t in self.model.tokenize(letters)]
+
+    def packed_ids(self, word: str) -> bytes:
+        """Ids of a word as little-endian unsigned 32-bit integers."""
+        if word[-1:] in MARKS and word[-2:-1].isalpha():
+            # a mark after a letter is always a word of its own
+            return self.memo[word[:-1]] + self.memo[word[-1]]
+        if word[:1] == "\n" and word[1:2].isalpha():
+            return self.memo["\n"] + self.memo[word[1:]]
+        return struct.pack(f"<{len(ids := self.word_ids(word))}I", *ids)
 
     def segments(self, text: str) -> list[str]:
         """The text cut at the strings of special tokens, which stay as segments."""
@@ -115,9 +136,8 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; a null text has none."""
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
         memo = self.memo
+        memo.turn()
         return b"".join([memo[w] for s in self.segments(text or "") for w in self.words(s)])
 
 

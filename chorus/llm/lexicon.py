@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.llm.common import map_batches, map_frames
-from chorus.llm.encoding import TextEncoder, WordMemo, encoder
+from chorus.llm.encoding import MARKS, TextEncoder, WordMemo, encoder
 
 LEXICON_WORDS = 1 << 15  # most frequent words that are compiled
-COUNTED_WORDS = 500_000  # distinct words a counting task holds before it passes them on
+COUNTED_WORDS = 200_000  # distinct words a task holds before it passes them on
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -126,6 +126,10 @@ class LexiconCodec:
 
     def code(self, word: str) -> tuple[int, str, str]:
         """Number of tokens, their ids as text and their strings, each joined by spaces."""
+        if word[-1:] in MARKS and word[-2:-1].isalpha():
+            # a mark after a letter is always a word of its own
+            return tuple(a + b if isinstance(a, int) else f"{a} {b}"
+                         for a, b in zip(self.memo[word[:-1]], self.memo[word[-1]]))
         ids = self.lexicon.find(word.encode())
         if ids is None:
             ids = self.encoder.word_ids(word)
@@ -137,8 +141,7 @@ class LexiconCodec:
 
     def digest(self, text: str | None) -> tuple[int, str, str]:
         """Number of tokens and SHA-256 of the joined ids and of the decoded text."""
-        if len(self.memo) > COUNTED_WORDS:
-            self.memo.clear()
+        self.memo.turn()
         codes = [self.memo[w] for s in self.encoder.segments(text or "") for w in self.encoder.words(s)]
         codes = [c for c in codes if c[0]]
         sha = lambda k: hashlib.sha256(" ".join([c[k] for c in codes]).encode()).hexdigest()
@@ -182,7 +185,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXI
     """
     sc = docs.sparkSession.sparkContext
     enc, content = encoder(tokenizer), sc.broadcast(tokenizer)
-    ids = {w.encode(): np.array(enc.word_ids(w), "<u4").tobytes()
+    ids = {w.encode(): enc.packed_ids(w)
            for w in frequent_words(docs, tokenizer, lexicon_words)}
     name = f"lexicon-{uuid.uuid4().hex}"
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)

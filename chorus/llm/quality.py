@@ -22,7 +22,7 @@ from chorus.llm.characters import code_points
 from chorus.llm.common import judge_batches, map_frames
 
 COMMON_WORDS = 50  # of each language
-COUNTED_WORDS = 500_000  # distinct words a counting task holds before it passes them on
+COUNTED_WORDS = 200_000  # distinct words a counting task holds before it passes them on
 MIN_WORDS = 50  # fewer fail the base rules
 JUDGED_WORDS = 100  # shorter texts are too short for their distance to mean anything
 MAX_CLASS_DISTANCE = 0.25
