@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 200_000  # distinct words a worker remembers, besides as many older ones
+MEMO_WORDS = 400_000  # distinct words a worker remembers, besides as many older ones
 MARKS = frozenset(",.!?;:)|")
 ADJACENT_SPACE = re.compile(r"\s\s")
 # Python counts these as white space, the tokenizers don't.

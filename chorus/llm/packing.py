@@ -86,12 +86,16 @@ def plan_packing(counts: dict[int, int], capacity: int) -> pd.DataFrame:
         first, left = 0, counts[length]
         while left:
             room = tree.tightest(length)
-            if room is None:
-                room, (sequence, n) = capacity, (opened, left)
-                opened += left
+            new = room is None
+            room = capacity if new else room
+            # a sequence is filled before the next is begun, so only as many take part as can be filled
+            used = max(1, left // (room // length))
+            if new:
+                sequence, n = opened, used
+                opened += used
             else:
                 sequence, n = tree.pop(room)
-            used = min(n, left)
+                used = min(n, used)
             if used < n:
                 tree.push(room, (sequence + used, n - used))
             runs.append((length, first, used, sequence, capacity - room))
