@@ -8,9 +8,10 @@ taken before any vote filter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chorus.config import BROADCAST_ROW_LIMIT
 from chorus.functions.text import normalize_term, search_tokens_of
 from chorus.sources.tables import spread_scan
 
@@ -52,7 +53,7 @@ def corpus_stats(comments: DataFrame, term: str, body_col: str = "body") -> Data
     t = normalize_term(term)
     tokens = search_tokens_of(F.col(body_col))
     return (
-        spread_scan(comments.where(F.col(body_col).isNotNull()).select(body_col))
+        comments.where(F.col(body_col).isNotNull())
         .select(tokens.alias("toks"))
         .agg(
             F.count("*").alias("n_docs"),
@@ -99,6 +100,16 @@ def top_by_votes(comments: DataFrame, rows: int | None) -> DataFrame:
     return comments.orderBy(F.desc_nulls_last("votescore"), F.asc("comment_id")).limit(rows)
 
 
+def top_of_buckets(ranked: DataFrame, order: list[Column], rows: int, buckets: int = 200) -> DataFrame:
+    """The first ``rows`` rows of each of ``buckets`` parts, among which are the first ``rows`` of all.
+
+    Tasks send their best rows to many tasks instead of one, so the last step
+    ranks at most ``rows * buckets`` rows however large the collection is.
+    """
+    part = Window.partitionBy(F.pmod(F.xxhash64("comment_id"), F.lit(buckets))).orderBy(*order)
+    return ranked.withColumn("_nth", F.row_number().over(part)).where(F.col("_nth") <= rows).drop("_nth")
+
+
 def select_topic(comments: DataFrame, term: str, min_votes: int | None = None,
                  rows: int | None = None, order: str = "relevance") -> DataFrame:
     """The comments a topic job works on: match, vote filter, order, cap.
@@ -109,15 +120,19 @@ def select_topic(comments: DataFrame, term: str, min_votes: int | None = None,
     t = normalize_term(term)
     if order not in ("relevance", "votescore"):
         raise ValueError(f"unknown order {order!r}")
-    comments = spread_scan(comments)
-    if order == "relevance" and rows is not None:
-        selected = filter_range(score_relevance(comments, t), "votescore", min_votes) \
-            if min_votes is not None else score_relevance(comments, t)
-        return top_by_relevance(selected, rows)
-    matched = filter_term(comments, t)
+    by_relevance = order == "relevance" and rows is not None
+    matched = score_relevance(comments, t) if by_relevance else filter_term(comments, t)
     if min_votes is not None:
         matched = filter_range(matched, "votescore", min_votes)
-    return top_by_votes(matched, rows) if order == "votescore" else matched
+    if rows is None:
+        return matched
+    ranked = matched.select("comment_id", "relevance" if by_relevance else "votescore")
+    first = F.desc("relevance") if by_relevance else F.desc_nulls_last("votescore")
+    chosen = top_of_buckets(ranked, [first, F.asc("comment_id")], rows)
+    top = top_by_relevance if by_relevance else top_by_votes
+    chosen = top(chosen, rows) if by_relevance else top(chosen, rows).select("comment_id")
+    # Bodies are fetched for the chosen rows alone, and only those are put in order.
+    return top(comments.join(F.broadcast(chosen) if rows <= BROADCAST_ROW_LIMIT else chosen, "comment_id"), rows)
 
 
 def multi_term_relevance(comments: DataFrame, terms: DataFrame) -> DataFrame:

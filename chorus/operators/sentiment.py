@@ -108,9 +108,6 @@ def lexicon_scorer(lexicon: DataFrame) -> Scorer:
     return score
 
 
-_MODELS: dict[str, Callable] = {}
-
-
 def model_class_udf(load_model: Callable[[], Callable[[list[str]], Sequence[int]]],
                     batch_size: int = 1024):
     """A vectorised UDF from sentence text to the class a user model predicts.
@@ -124,10 +121,9 @@ def model_class_udf(load_model: Callable[[], Callable[[list[str]], Sequence[int]
 
     @F.pandas_udf(T.IntegerType())
     def classify(texts: pd.Series) -> pd.Series:
-        model = _MODELS.get(cache_key)
-        if model is None:
-            model = load_model()
-            _MODELS[cache_key] = model
+        from chorus.operators.model_cache import loaded
+
+        model = loaded(cache_key, load_model)
         out = np.full(len(texts), -1, dtype=np.int64)
         present = texts.notna().to_numpy()
         values = texts[present].tolist()

@@ -51,14 +51,12 @@ def _double(state: DataFrame) -> DataFrame:
     return state.where(F.col("done")).unionByName(stepped)
 
 
-def thread_roots(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
+def thread_roots(comments: DataFrame) -> DataFrame:
     """``(comment_id, root_id, depth)``; NULL root and depth for chains that enter a cycle."""
     work_dir(comments.sparkSession)
     state = initial_links(comments).checkpoint()
     open_rows = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if open_rows == 0:
-            break
+    while open_rows:
         state = _double(state).checkpoint()
         still_open = state.where(~F.col("done")).count()
         if still_open == open_rows:

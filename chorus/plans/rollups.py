@@ -40,8 +40,10 @@ def forum_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def author_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per non-null author: bodies, scored comments and their mean score."""
-    return _summary(_scores_by(spark, tables_dir, "author"), "author")
+    """Per non-null author: bodies, scored comments and their mean score; zeros for an author without bodies."""
+    authors = read_table(spark, tables_dir, "comments").where(F.col("author").isNotNull()).select("author").distinct()
+    return authors.join(_summary(_scores_by(spark, tables_dir, "author"), "author"), "author", "left") \
+        .na.fill({"n_comments": 0, "n_scored": 0, "avg_sentiment": 0.0})
 
 
 def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +156,12 @@ FROM c_scored WHERE {where} GROUP BY 1
 
 
 FORUM_SENTIMENT_SQL = _summary_sql("forum", "forum")
-AUTHOR_SENTIMENT_SQL = _summary_sql("author", "author", "author IS NOT NULL")
+AUTHOR_SENTIMENT_SQL = f"""
+SELECT author, coalesce(n_comments, 0) AS n_comments, coalesce(n_scored, 0) AS n_scored,
+       coalesce(avg_sentiment, 0.0) AS avg_sentiment
+FROM (SELECT DISTINCT author FROM comments WHERE author IS NOT NULL)
+LEFT JOIN ({_summary_sql("author", "author", "author IS NOT NULL")}) USING (author)
+"""
 DAILY_SENTIMENT_SQL = _summary_sql("CAST(timezone('UTC', created_at) AS DATE)", "day")
 FORUM_DAILY_SENTIMENT_SQL = with_ctes(SCORING_CTES) + """
 SELECT forum, CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS n_comments,

@@ -41,3 +41,22 @@ def test_top_k_needs_no_global_sort(spark, small):
     text = plan(df)
     assert "TakeOrderedAndProject" in text
     assert "rangepartitioning" not in text
+
+
+def test_topic_ranking_moves_no_bodies_and_starts_no_job(spark, small):
+    comments = read_table(spark, small, "comments")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("plan-only", "building a plan")
+    df = Q.select_topic(comments, "the", 2, 100)
+    assert not tracker.getJobIdsForGroup("plan-only")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    moved = [line for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Window [" in line]
+    assert moved and not any("body" in line for line in moved)
+
+
+def test_top_of_buckets_keeps_the_first_rows_of_all(spark):
+    df = spark.range(5000).selectExpr("id as comment_id", "id % 97 as votescore")
+    order = [F.desc("votescore"), F.asc("comment_id")]
+    few = Q.top_of_buckets(df, order, 7, buckets=20)
+    assert few.count() == 140
+    assert few.orderBy(*order).limit(7).collect() == df.orderBy(*order).limit(7).collect()

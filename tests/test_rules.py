@@ -135,3 +135,15 @@ def test_invalid_terms_are_rejected(term):
 
 def test_valid_terms_are_normalised():
     assert normalize_term("  Réddit\t") == "réddit"
+
+
+def test_an_author_without_bodies_has_a_row_of_zeros(spark, tmp_path):
+    from chorus.plans.rollups import author_sentiment
+    from chorus.sources.tables import COMMENTS, LEXICON
+
+    rows = [(1, "f", "silent", None, None, None, 1, None), (2, "f", "loud", None, None, None, 1, "fine."),
+            (3, "f", None, None, None, None, 1, "no name")]
+    spark.createDataFrame(rows, COMMENTS).write.parquet(str(tmp_path / "comments.parquet"))
+    spark.createDataFrame([("fine", 3)], LEXICON).write.parquet(str(tmp_path / "lexicon.parquet"))
+    got = {r.author: tuple(r)[1:] for r in author_sentiment(spark, str(tmp_path)).collect()}
+    assert got == {"silent": (0, 0, 0.0), "loud": (1, 1, 3.0)}
