@@ -10,8 +10,6 @@ sent to every worker whatever the size of the collection.
 
 from __future__ import annotations
 
-import functools
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,15 +82,6 @@ def probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
     return counts.join(contexts, "context").join(lower, "shorter").select("code", F.coalesce(p, "lower").alias("p"))
 
 
-@functools.lru_cache(maxsize=1)
-def dense(key: str, broadcast) -> np.ndarray:
-    """The worker's log-probabilities by n-gram, kept across tasks."""
-    code, log = broadcast.value
-    table = np.zeros(SYMBOLS ** ORDER, "float32")
-    table[code] = log
-    return table
-
-
 def judge_perplexity(docs: DataFrame, labels: DataFrame, carry: list[str], quantile: float = 0.995,
                      margin: float = 1.1) -> DataFrame:
     """Perplexity of every text under a model of trusted text, and whether to keep it.
@@ -114,13 +103,13 @@ def judge_perplexity(docs: DataFrame, labels: DataFrame, carry: list[str], quant
               .withColumn("train", F.coalesce("trusted", F.lit(False)) & ~held_out))
     table = symbol_table(common_characters(marked.where("train"), SYMBOLS - 2), SYMBOLS - 1)
     model = probabilities(materialize(count_grams(marked, table), "grams")).toPandas()  # bounded, see above
-    sent = docs.sparkSession.sparkContext.broadcast((model.code.to_numpy(), np.log(model.p.to_numpy("float64"))))
-    key = uuid.uuid4().hex
+    model = model.sort_values("code")
+    sent = docs.sparkSession.sparkContext.broadcast((model.code.to_numpy("int32"), np.log(model.p.to_numpy("float64"))))
 
     def score(batch: pd.DataFrame) -> pd.DataFrame:
-        log, out = dense(key, sent), [None] * len(batch)
+        (known, log), out = sent.value, [None] * len(batch)
         for i, code in grams(list(batch.text), table):
-            out[i] = float(np.exp(-log[code].mean(dtype="float64")))
+            out[i] = float(np.exp(-log[np.searchsorted(known, code)].mean()))
         return pd.DataFrame({"perplexity": pd.Series(out, dtype="object")})
 
     scored = lambda rows, columns: judge_batches(rows, columns, ["text"], score, "perplexity double")
