@@ -39,45 +39,30 @@ def row_reason() -> Column:
     )
 
 
-def existing_ids(comments: DataFrame, ids: DataFrame) -> DataFrame:
-    """Those of ``ids`` (one ``comment_id`` column) that name a comment of ``comments``.
+def rejects(comments: DataFrame, updates: DataFrame, folded: DataFrame) -> DataFrame:
+    """``(update_id, comment_id, kind, reason)``, once for each update that does not apply.
 
-    The id set from the feed is broadcast when its size allows, so the large
-    collection is filtered where it is read instead of being shuffled.
+    ``folded`` is ``fold_updates`` of the updates that pass the row-level
+    checks.  It tells which comments the feed touches, so only ids are compared
+    with the collection, and a comment with much of the feed counts as one row.
     """
-    wanted = broadcast_if_small(ids.distinct())
-    return comments.select("comment_id").join(wanted, "comment_id", "left_semi").distinct()
-
-
-def classify_updates(comments: DataFrame, updates: DataFrame) -> DataFrame:
-    """Distinct updates with a ``reason`` column: NULL for an update that applies."""
-    distinct = drop_redeliveries(updates).withColumn("reason", row_reason())
-    creates = distinct.where(F.col("reason").isNull() & (F.col("kind") == "create")) \
-        .select("comment_id").distinct()
-    targets = distinct.where(F.col("reason").isNull() & F.col("kind").isin("edit", "vote", "delete")) \
-        .select("comment_id")
-    known = existing_ids(comments, targets).unionByName(creates).distinct() \
-        .withColumn("_known", F.lit(True))
-    checked = distinct.join(known, "comment_id", "left")
-    return checked.withColumn(
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(F.col("kind").isin("edit", "vote", "delete") & F.col("_known").isNull(),
-              F.lit("unknown_comment")),
-    ).drop("_known")
-
-
-def rejects(classified: DataFrame) -> DataFrame:
-    """``(update_id, comment_id, kind, reason)`` of the updates that do not apply."""
-    return classified.where(F.col("reason").isNotNull()).select("update_id", "comment_id", "kind", "reason")
+    touched = broadcast_if_small(folded.where(~F.col("created")).select("comment_id"))
+    known = comments.select("comment_id").join(touched, "comment_id", "left_semi").distinct()
+    unknown = touched.join(known, "comment_id", "left_anti")
+    marked = updates.select("update_id", "comment_id", "kind", row_reason().alias("reason"))
+    failed = marked.where(F.col("reason").isNotNull())
+    lost = marked.where(F.col("reason").isNull()).join(unknown, "comment_id", "left_semi") \
+        .withColumn("reason", F.lit("unknown_comment"))
+    return drop_redeliveries(failed.unionByName(lost)).select("update_id", "comment_id", "kind", "reason")
 
 
 def fold_updates(updates: DataFrame) -> DataFrame:
     """Per comment, the last create-or-delete and the last edit and vote.
 
-    ``updates`` holds applicable updates only.  Returns one row per
-    ``comment_id`` with structs ``life``, ``edit`` and ``vote`` (NULL when
-    there is no such update), each carrying its order key ``k``.
+    ``updates`` holds updates that pass the row-level checks; repeated
+    deliveries change nothing.  Returns one row per ``comment_id`` with structs
+    ``life``, ``edit`` and ``vote`` (NULL when there is no such update), each
+    carrying its order key ``k``, and whether the feed ever ``created`` it.
     """
     k = F.struct("changed_at", "update_id")
     kind = F.col("kind")
@@ -86,6 +71,7 @@ def fold_updates(updates: DataFrame) -> DataFrame:
         F.max_by(life, F.when(kind.isin("create", "delete"), k)).alias("life"),
         F.max_by(F.struct(k.alias("k"), "body", "changed_at"), F.when(kind == "edit", k)).alias("edit"),
         F.max_by(F.struct(k.alias("k"), "votescore"), F.when(kind == "vote", k)).alias("vote"),
+        F.max(kind == "create").alias("created"),
     )
 
 
@@ -95,22 +81,23 @@ def _after(event: str) -> Column:
     return e.isNotNull() & (F.col("life.k").isNull() | (e > F.col("life.k")))
 
 
-def resolve(snapshot: DataFrame, folded: DataFrame) -> DataFrame:
-    """Final state of the comments that ``folded`` touches, from their snapshot rows.
+def states(snapshot: DataFrame, folded: DataFrame) -> DataFrame:
+    """State of every comment that ``folded`` touches, before and after the feed.
 
     ``snapshot`` holds the touched comments as they were (any may be absent).
-    Returns the present comments with the collection's columns.
+    Returns the collection's columns as they are after the feed, ``present``
+    (false for deleted comments and those that never existed), ``was_present``
+    and ``old_body``.
     """
     s = snapshot.select(*[F.col(c).alias(f"s_{c}") for c in COMMENT_COLUMNS])
     j = folded.join(s, folded["comment_id"] == s["s_comment_id"], "left")
     created = F.col("life.kind") == "create"
-    no_life = F.col("life").isNull()
+    was_present = F.col("s_comment_id").isNotNull()
 
     def base(create_value: Column, snap_col: str) -> Column:
         return F.when(created, create_value).otherwise(F.col(f"s_{snap_col}"))
 
-    present = created | (no_life & F.col("s_comment_id").isNotNull())
-    return j.where(present).select(
+    return j.select(
         F.col("comment_id"),
         base(F.col("life.forum"), "forum").alias("forum"),
         base(F.col("life.author"), "author").alias("author"),
@@ -122,28 +109,38 @@ def resolve(snapshot: DataFrame, folded: DataFrame) -> DataFrame:
         .otherwise(base(F.col("life.votescore"), "votescore")).alias("votescore"),
         F.when(_after("edit"), F.col("edit.body"))
         .otherwise(base(F.col("life.body"), "body")).alias("body"),
+        F.coalesce(created, was_present).alias("present"),
+        was_present.alias("was_present"),
+        F.col("s_body").alias("old_body"),
     )
 
 
-def merge_updates(comments: DataFrame, applicable: DataFrame) -> DataFrame:
-    """The collection after applying ``applicable`` updates.
+def resolve(snapshot: DataFrame, folded: DataFrame) -> DataFrame:
+    """The touched comments that are present after the feed, with the collection's columns."""
+    return states(snapshot, folded).where("present").select(*COMMENT_COLUMNS)
+
+
+def merge_updates(comments: DataFrame, folded: DataFrame) -> DataFrame:
+    """The collection after the updates in ``folded``, a stored table.
 
     Untouched comments pass through where they are read; only the touched
     ones meet the folded updates.  When the touched id set is too large to
     broadcast, both splits fall back to shuffle joins.
     """
-    folded = fold_updates(applicable)
     touched = broadcast_if_small(folded.select("comment_id"))
     untouched = comments.join(touched, "comment_id", "left_anti").select(*COMMENT_COLUMNS)
     snapshot = comments.join(touched, "comment_id", "left_semi")
     return untouched.unionByName(resolve(snapshot, folded))
 
 
-def changed_bodies(comments: DataFrame, merged: DataFrame) -> DataFrame:
-    """Comments of the snapshot still present after the merge whose body differs.
+def changed_bodies(comments: DataFrame, folded: DataFrame) -> DataFrame:
+    """Touched comments whose body the feed changed; a comment that is absent counts as having none.
 
-    Returns ``(comment_id, old_body, new_body)``.
+    Returns ``(comment_id, was_present, present, old_body, new_body)``.
+    Untouched comments are filtered out where they are read.
     """
-    old = comments.select("comment_id", F.col("body").alias("old_body"))
-    new = merged.select("comment_id", F.col("body").alias("new_body"))
-    return old.join(new, "comment_id").where(~F.col("old_body").eqNullSafe(F.col("new_body")))
+    touched = broadcast_if_small(folded.select("comment_id"))
+    after = states(comments.join(touched, "comment_id", "left_semi"), folded)
+    return after.select("comment_id", "was_present", "present", "old_body",
+                        F.when(F.col("present"), F.col("body")).alias("new_body")) \
+        .where(~F.col("old_body").eqNullSafe(F.col("new_body")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chorus.config import join_path, new_output_dir
 from chorus.operators import changes as C
 from chorus.operators import sentiment as S
+from chorus.operators.joins import broadcast_if_small
 from chorus.sources.sinks import write_result
 from chorus.sources.tables import read_table
 
@@ -16,21 +17,26 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables_dir, "comments"), read_table(spark, tables_dir, "comment_updates")
 
 
+def folded_feed(updates: DataFrame) -> DataFrame:
+    """The feed as one row per touched comment, stored so that every later step reads that instead."""
+    valid = updates.where(C.row_reason().isNull())
+    return write_result(C.fold_updates(valid), new_output_dir(updates.sparkSession, "folded_updates"))
+
+
 def comment_update_rejects(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Change-feed rows that cannot be applied, once per update_id, with the first failing reason.
 
     The rejects are written to ``out`` (the quarantine) and returned.
     """
     comments, updates = _inputs(spark, tables_dir)
-    bad = C.rejects(C.classify_updates(comments, updates))
+    bad = C.rejects(comments, updates, folded_feed(updates))
     return write_result(bad, out or new_output_dir(spark, "comment_update_quarantine"))
 
 
 def merged_collection(comments: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(merged collection, rejects)`` for a snapshot and a change feed."""
-    classified = C.classify_updates(comments, updates)
-    applicable = classified.where(F.col("reason").isNull())
-    return C.merge_updates(comments, applicable), C.rejects(classified)
+    folded = folded_feed(updates)
+    return C.merge_updates(comments, folded), C.rejects(comments, updates, folded)
 
 
 def merge_comment_updates(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -63,12 +69,9 @@ def refresh_comment_scores(spark: SparkSession, tables_dir: str, scores_path: st
         scores_path = join_path(base, "initial_scores")
         write_result(S.score_comments(comments, lexicon), scores_path)
     scores = spark.read.parquet(scores_path)
-    merged, _ = merged_collection(comments, updates)
-    old = comments.select("comment_id", F.col("body").alias("old_body"))
-    new = merged.select("comment_id", "body")
-    diff = new.join(old, "comment_id", "full_outer").where(~F.col("body").eqNullSafe(F.col("old_body")))
-    stale = diff.select("comment_id")
-    rescored = S.score_comments(diff.where(F.col("body").isNotNull()).select("comment_id", "body"), lexicon)
+    changed = write_result(C.changed_bodies(comments, folded_feed(updates)), join_path(base, "changed_bodies"))
+    rescored = S.score_comments(changed.select("comment_id", F.col("new_body").alias("body")), lexicon)
+    stale = broadcast_if_small(changed.select("comment_id"))
     refreshed = scores.join(stale, "comment_id", "left_anti").unionByName(rescored)
     return write_result(refreshed, join_path(base, "scores"))
 
@@ -76,8 +79,8 @@ def refresh_comment_scores(spark: SparkSession, tables_dir: str, scores_path: st
 def edit_sentiment_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old and new score of every snapshot comment whose body the feed changed."""
     comments, updates = _inputs(spark, tables_dir)
-    merged, _ = merged_collection(comments, updates)
-    changed = C.changed_bodies(comments, merged)
+    changed = write_result(C.changed_bodies(comments, folded_feed(updates)).where("was_present and present"),
+                           new_output_dir(spark, "changed_bodies"))
     versions = changed.select("comment_id", F.lit(0).alias("version"), F.col("old_body").alias("body")) \
         .unionByName(changed.select("comment_id", F.lit(1).alias("version"), F.col("new_body").alias("body")))
     scores = S.score_comments(versions, read_table(spark, tables_dir, "lexicon"),
