@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chorus.config import BROADCAST_ROW_LIMIT
+from chorus.config import BROADCAST_ROW_LIMIT, new_output_dir
 from chorus.functions.text import normalize_term, search_tokens_of
+from chorus.sources.sinks import write_result
 from chorus.sources.tables import spread_scan
 
 K1 = 1.2
@@ -140,21 +141,23 @@ def multi_term_relevance(comments: DataFrame, terms: DataFrame) -> DataFrame:
 
     ``terms`` has one column ``term`` of normalised, distinct terms.  One pass
     tokenises every body and keeps only tokens in the (broadcast when small)
-    term set, so all terms cost one scan; ``(comment_id, term)`` counts then
-    cross the shuffle only for real matches.  Returns
+    term set; the counts of these matches are stored once, and the number of
+    comments by term, at most one row for each term asked for, is broadcast to
+    them.  Returns
     ``(term, comment_id, votescore, relevance)``.
     """
-    from chorus.operators.joins import broadcast_if_small
-
+    few = terms.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    by_term = F.broadcast if few else lambda df: df
     toks = spread_scan(comments.where(F.col("body").isNotNull()).select("comment_id", "votescore", "body")) \
         .select("comment_id", "votescore", search_tokens_of(F.col("body")).alias("toks"))
     stats = toks.agg(F.count("*").alias("n_docs"), F.avg(F.size("toks")).alias("avgdl"))
     occ = toks.select("comment_id", "votescore", F.size("toks").alias("dl"),
                       F.explode("toks").alias("term"))
-    occ = occ.join(broadcast_if_small(terms.select("term")), "term", "left_semi")
+    occ = occ.join(by_term(terms.select("term")), "term", "left_semi")
     tfs = occ.groupBy("term", "comment_id", "votescore", "dl").agg(F.count("*").alias("tf"))
+    tfs = write_result(tfs, new_output_dir(comments.sparkSession, "term_counts"))
     dfs = tfs.groupBy("term").agg(F.count("*").alias("df"))
-    joined = tfs.join(dfs, "term").crossJoin(F.broadcast(stats))
+    joined = tfs.join(by_term(dfs), "term").crossJoin(F.broadcast(stats))
     rel = bm25(F.col("tf").cast("double"), F.col("dl").cast("double"), F.col("n_docs").cast("double"),
                F.col("df").cast("double"), F.col("avgdl"))
     return joined.select("term", "comment_id", "votescore", rel.alias("relevance"))

@@ -5,12 +5,11 @@ fragment's sentences of the sentence class (0 very negative .. 4 very
 positive).  A fragment without sentences scores NaN, and one NaN fragment makes
 the whole comment NaN; such comments are unscorable and averages skip them.
 
-``score_comments`` runs the roll-up as one chain: the comments are hash
-partitioned by ``comment_id`` once, and every later generator, join and
-aggregate keeps that partitioning, so the scoring needs a single shuffle of
-the input no matter how many levels it aggregates.  Columns named in ``keep``
-(forum, author, ...) ride along as extra grouping keys; they depend on
-``comment_id`` alone, so they cost no further shuffle.
+``score_comments`` cuts and classes the text where it is read: each task sums
+the valences of its own sentences, and only ids, positions and sums are
+shuffled.  The sentence classes are then partitioned by document once, which
+serves both remaining means.  Columns named in ``keep`` (forum, author, ...)
+ride along as extra grouping keys; they depend on the document alone.
 """
 
 from __future__ import annotations
@@ -172,19 +171,16 @@ def model_scorer(load_model: Callable[[], Callable[[list[str]], Sequence[int]]],
     return score
 
 
-def sentence_frame(comments: DataFrame, keep: Sequence[str] = (), partitioned: bool = True,
+def sentence_frame(comments: DataFrame, keep: Sequence[str] = (),
                    key: Sequence[str] = ("comment_id",)) -> DataFrame:
     """Sentences of every non-null body, keeping empty parents as NULL rows.
 
     A body without fragments yields one row with NULL ``fragment_pos``; a
     fragment without sentences yields one row with NULL ``sentence_pos``.
-    Those rows carry the NaN of the roll-up.  With ``partitioned`` the rows
-    are first hash partitioned by the document ``key``.
+    Those rows carry the NaN of the roll-up.
     """
     ids = [*key, *keep]
     base = comments.where(F.col("body").isNotNull()).select(*ids, "body")
-    if partitioned:
-        base = base.repartition(*key)
     frags = base.select(
         *ids, F.posexplode_outer(fragments_of(F.col("body"))).alias("fragment_pos", "fragment"))
     return frags.select(
@@ -220,7 +216,7 @@ def score_comments(comments: DataFrame, lexicon: DataFrame | None = None,
         if lexicon is None:
             raise ValueError("score_comments needs a lexicon or a scorer")
         scorer = lexicon_scorer(lexicon)
-    classes = scorer(sentence_frame(comments, keep, key=key))
+    classes = scorer(sentence_frame(comments, keep, key)).repartition(*key)
     return comment_sentiment(fragment_sentiment(classes, keep, key), keep, key)
 
 
@@ -229,7 +225,7 @@ def score_fragments(comments: DataFrame, lexicon: DataFrame | None = None,
     """Mean sentence class of every fragment: ``(comment_id, fragment_pos, sentiment)``."""
     if scorer is None:
         scorer = lexicon_scorer(lexicon)
-    classes = scorer(sentence_frame(comments))
+    classes = scorer(sentence_frame(comments)).repartition("comment_id")
     return fragment_sentiment(classes).where(F.col("fragment_pos").isNotNull())
 
 

@@ -10,7 +10,7 @@ from chorus.operators import changes as C
 from chorus.operators import sentiment as S
 from chorus.operators.joins import broadcast_if_small
 from chorus.sources.sinks import write_result
-from chorus.sources.tables import read_table
+from chorus.sources.tables import read_table, spread_scan
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +67,7 @@ def refresh_comment_scores(spark: SparkSession, tables_dir: str, scores_path: st
     lexicon = read_table(spark, tables_dir, "lexicon")
     if scores_path is None:
         scores_path = join_path(base, "initial_scores")
-        write_result(S.score_comments(comments, lexicon), scores_path)
+        write_result(S.score_comments(spread_scan(comments), lexicon), scores_path)
     scores = spark.read.parquet(scores_path)
     changed = write_result(C.changed_bodies(comments, folded_feed(updates)), join_path(base, "changed_bodies"))
     rescored = S.score_comments(changed.select("comment_id", F.col("new_body").alias("body")), lexicon)

@@ -44,12 +44,12 @@ def sentence_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentence_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon class 0..4 of every sentence."""
-    return S.sentence_classes(_comments(spark, tables_dir), _lexicon(spark, tables_dir))
+    return S.sentence_classes(spread_scan(_comments(spark, tables_dir)), _lexicon(spark, tables_dir))
 
 
 def fragment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean sentence class of every fragment; NaN for a fragment without sentences."""
-    return S.score_fragments(_comments(spark, tables_dir), _lexicon(spark, tables_dir))
+    return S.score_fragments(spread_scan(_comments(spark, tables_dir)), _lexicon(spark, tables_dir))
 
 
 def comment_scores(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -58,13 +58,13 @@ def comment_scores(spark: SparkSession, tables_dir: str, out: str | None = None)
     The scores come out hash partitioned by ``comment_id``, so each written
     file holds one hash range of keys.  Returns the written table.
     """
-    scores = S.score_comments(_comments(spark, tables_dir), _lexicon(spark, tables_dir))
+    scores = S.score_comments(spread_scan(_comments(spark, tables_dir)), _lexicon(spark, tables_dir))
     return write_result(scores, out or new_output_dir(spark, "comment_scores"))
 
 
 def sentence_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of sentences in each class 0..4, all five classes present."""
-    counts = S.sentence_classes(_comments(spark, tables_dir), _lexicon(spark, tables_dir)) \
+    counts = S.sentence_classes(spread_scan(_comments(spark, tables_dir)), _lexicon(spark, tables_dir)) \
         .groupBy("sentiment_class").agg(F.count("*").alias("n"))
     classes = spark.range(5).select(F.col("id").cast("int").alias("sentiment_class"))
     return (classes.join(F.broadcast(counts), "sentiment_class", "left")
@@ -73,7 +73,7 @@ def sentence_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: average score of the scored comments, their count, and all bodies."""
-    scores = S.score_comments(_comments(spark, tables_dir), _lexicon(spark, tables_dir))
+    scores = S.score_comments(spread_scan(_comments(spark, tables_dir)), _lexicon(spark, tables_dir))
     return scores.agg(*S.sentiment_summary(), F.count("*").alias("n_comments")) \
         .select("avg_sentiment", "n_scored", "n_comments")
 

@@ -1,7 +1,7 @@
 """Roll-ups of comment scores and words by forum, author, day and vote score.
 
 Every roll-up scores comments with ``score_comments`` and carries the grouping
-column through it, so the only shuffle beyond the scoring one is the final
+column through it, so the only shuffle beyond those of scoring is the final
 partial-then-final aggregate over a handful of groups.  A forum holding a
 large share of the rows costs nothing extra: each task sends one partial row
 per group.
@@ -22,7 +22,7 @@ from chorus.sources.tables import read_table, spread_scan
 
 
 def _scores_by(spark: SparkSession, tables_dir: str, col_name: str, col=None) -> DataFrame:
-    comments = read_table(spark, tables_dir, "comments")
+    comments = spread_scan(read_table(spark, tables_dir, "comments"))
     if col is not None:
         comments = comments.withColumn(col_name, col)
     comments = comments.where(F.col(col_name).isNotNull())
@@ -54,12 +54,11 @@ def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forum_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per forum and UTC day of posting: bodies, scored comments and their mean score.
 
-    The time series behind ``forum_sentiment``.  Scoring keeps its single
-    shuffle on ``comment_id``; the roll-up then groups on (forum, day), so a
+    The time series behind ``forum_sentiment``.  The roll-up groups on (forum, day), so a
     forum holding a third of all comments spreads over its days, and the
     partial aggregate in every task sends one row per group it saw.
     """
-    comments = read_table(spark, tables_dir, "comments").withColumn("day", utc_date(F.col("created_at")))
+    comments = spread_scan(read_table(spark, tables_dir, "comments")).withColumn("day", utc_date(F.col("created_at")))
     scores = S.score_comments(comments, read_table(spark, tables_dir, "lexicon"), keep=["forum", "day"])
     return scores.groupBy("forum", "day").agg(F.count("*").alias("n_comments"), *S.sentiment_summary()) \
         .select("forum", "day", "n_comments", "n_scored", "avg_sentiment")

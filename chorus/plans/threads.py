@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chorus.config import new_output_dir
 from chorus.operators import sentiment as S
 from chorus.operators import threads as H
-from chorus.sources.tables import read_table
+from chorus.sources.sinks import write_result
+from chorus.sources.tables import read_table, spread_scan
 
 
 def thread_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,10 +32,13 @@ def thread_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reply_sentiment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each scored reply with its scored parent's sentiment."""
-    comments = read_table(spark, tables_dir, "comments")
-    scores = S.drop_unscored(S.score_comments(comments, read_table(spark, tables_dir, "lexicon"),
-                                              keep=["parent_id"]))
+    """Each scored reply with its scored parent's sentiment.
+
+    The text is scored once; the stored scores are then joined with themselves.
+    """
+    comments = spread_scan(read_table(spark, tables_dir, "comments"))
+    scored = S.score_comments(comments, read_table(spark, tables_dir, "lexicon"), keep=["parent_id"])
+    scores = write_result(S.drop_unscored(scored), new_output_dir(spark, "reply_scores"))
     parents = scores.select(F.col("comment_id").alias("p_id"), F.col("sentiment").alias("parent_sentiment"))
     return scores.where(F.col("parent_id").isNotNull()) \
         .join(parents, F.col("parent_id") == F.col("p_id")) \

@@ -19,15 +19,17 @@ from chorus.operators import text as X
 from chorus.operators.counts import count_words, top_n, top_n_per_group
 from chorus.plans.sql_steps import SCORING_CTES, SEARCH_CTES, WORDS_CTES, with_ctes
 from chorus.sources.sinks import write_result
-from chorus.sources.tables import read_table
+from chorus.sources.tables import read_table, spread_scan
 
 
 def topic_sentiment_of(comments: DataFrame, lexicon: DataFrame | None, term: str,
                        min_votes: int | None = 2, rows: int | None = 100,
                        order: str = "relevance", scorer: S.Scorer | None = None) -> DataFrame:
     """One row ``(avg_sentiment, n_scored)`` for the top comments on ``term``."""
-    selected = Q.select_topic(comments.select("comment_id", "votescore", "body"),
-                              term, min_votes, rows, order)
+    comments = comments.select("comment_id", "votescore", "body")
+    if rows is None:
+        comments = spread_scan(comments)  # every match is scored where it is read
+    selected = Q.select_topic(comments, term, min_votes, rows, order)
     scores = S.score_comments(selected.select("comment_id", "body"), lexicon, scorer)
     return S.mean_sentiment(scores)
 

@@ -86,17 +86,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     work pipelined into the scan inherits that one task.  Such a scan is
     repartitioned round-robin to the default parallelism; a scan of many
     files or row groups, as on a cluster, already has the splits and is
-    returned unchanged, so no shuffle is added there.  Jobs call it where
-    tokenising the whole collection feeds a partial aggregate; scoring needs
-    no call, as it hash partitions by comment id before any text work.
+    returned unchanged, so no shuffle is added there.  Jobs call it on tables
+    as read, before the text work of a whole collection; counting the splits
+    of a plan that already shuffles would run it.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (such as Spark Connect) keep the scan as planned
-        return df
-    return df.repartition(target) if splits < target else df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:

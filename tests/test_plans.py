@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
+from chorus.operators import changes as C
 from chorus.operators import sentiment as S
 from chorus.operators import search as Q
 from chorus.operators.counts import top_n_per_group
@@ -14,13 +17,28 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_scoring_shuffles_the_input_once_and_broadcasts_the_lexicon(spark, small):
+def shuffled_columns(spark, df) -> list[str]:
+    """The columns that each exchange between tasks moves."""
+    text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+
+
+def test_scoring_shuffles_no_text_and_broadcasts_the_lexicon(spark, small):
     scores = S.score_comments(read_table(spark, small, "comments"), read_table(spark, small, "lexicon"),
                               keep=["forum"])
     text = plan(scores)
-    assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("Exchange hashpartitioning") == 2
     assert "BroadcastHashJoin" in text and "BroadcastExchange" in text
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text
+    moved = shuffled_columns(spark, scores)
+    assert len(moved) == 2
+    assert not any(c in cols for cols in moved for c in ("body", "fragment#", "sentence#", "token"))
+
+
+def test_feed_is_folded_before_it_is_shuffled(spark, small):
+    folded = C.fold_updates(read_table(spark, small, "comment_updates"))
+    moved = shuffled_columns(spark, folded)
+    assert len(moved) == 1 and "update_id" not in moved[0]
 
 
 def test_vote_filter_reaches_the_scan_and_only_needed_columns_are_read(spark, small):
