@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,12 +53,3 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     if not fs.exists(hpath):
         return None
     return "dir" if fs.getFileStatus(hpath).isDirectory() else "file"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path for a file: URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path or ":" in path.split("/")[0]:
-        return None
-    return os.path.abspath(path)
