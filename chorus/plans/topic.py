@@ -17,6 +17,7 @@ from chorus.operators import search as Q
 from chorus.operators import sentiment as S
 from chorus.operators import text as X
 from chorus.operators.counts import count_words, top_n, top_n_per_group
+from chorus.operators.joins import broadcast_if_small
 from chorus.plans.sql_steps import SCORING_CTES, SEARCH_CTES, WORDS_CTES, with_ctes
 from chorus.sources.sinks import write_result
 from chorus.sources.tables import read_table, spread_scan
@@ -110,15 +111,18 @@ def forum_topic_sentiment(spark: SparkSession, tables_dir: str, term: str = "red
 
     The per-forum cap is a row-number window; Spark applies the limit inside
     every task before the shuffle, so a large forum sends at most ``rows``
-    candidates per task.
+    candidates per task.  Only ids are ranked; bodies are read for the chosen.
     """
     t = normalize_term(term)
     comments = read_table(spark, tables_dir, "comments").select("comment_id", "forum", "votescore", "body")
     scored = Q.score_relevance(comments, t)
     if min_votes is not None:
         scored = Q.filter_range(scored, "votescore", min_votes)
-    kept = top_n_per_group(scored, ["forum"], [F.desc("relevance"), F.asc("comment_id")], rows)
-    scores = S.score_comments(kept.select("comment_id", "forum", "body"),
+    ranked = top_n_per_group(scored.select("comment_id", "forum", "relevance"), ["forum"],
+                             [F.desc("relevance"), F.asc("comment_id")], rows)
+    kept = write_result(ranked.select("comment_id"), new_output_dir(spark, "forum_topic_choice"))
+    chosen = comments.join(broadcast_if_small(kept), "comment_id", "left_semi")
+    scores = S.score_comments(chosen.select("comment_id", "forum", "body"),
                               read_table(spark, tables_dir, "lexicon"), keep=["forum"])
     return scores.groupBy("forum").agg(F.count("*").alias("n_selected"), *S.sentiment_summary()) \
         .select("forum", "n_selected", "n_scored", "avg_sentiment")
