@@ -58,7 +58,7 @@ def p_values(strings: str) -> Column:
     encoding = " ".join(f"when x.value rlike '{pattern}' then '{letters}'" for pattern, letters in ENCODINGS)
     coded = f"transform({strings}, x -> struct(x.start, x.end, x.value, case {encoding} end as letters))"
     coded = f"""transform({coded}, x -> struct(x.start, x.end, length(x.letters) as k, transform(
-        sequence(1, length(trim(trailing '=' from x.value))), i -> instr(x.letters, substr(x.value, i, 1))) as s))"""
+        split(trim(trailing '=' from x.value), ''), c -> instr(x.letters, c)) as s))"""
     summed = f"""transform({coded}, x -> struct(x.start, x.end, x.k, size(x.s) as n,
         aggregate(transform(sequence(1, x.k), c -> size(filter(x.s, i -> i = c))), 0L, (a, c) -> a + c * c) as squares,
         size(filter(x.s, (v, i) -> i > 0 and (v > x.k / 2) != (x.s[i - 1] > x.k / 2))) as changes,
