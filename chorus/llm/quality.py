@@ -81,7 +81,7 @@ def class_histogram(text: str) -> np.ndarray:
 def language_references(docs: DataFrame) -> list[tuple[np.ndarray, dict[bytes, int], np.ndarray]]:
     """For each language: its character classes, its common words, and their counts with all others last."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, classes = Counter(), {}
+        words, sums = Counter(), {}
 
         def frame() -> pd.DataFrame:
             rows = [(lang, word, n) for (lang, word), n in words.items()]
@@ -90,32 +90,32 @@ def language_references(docs: DataFrame) -> list[tuple[np.ndarray, dict[bytes, i
 
         for batch in batches:
             for lang, text in zip(batch.lang, batch.text):
-                words.update((lang, w) for w in text.lower().encode().split())
-                classes[lang] = classes.get(lang, 0) + class_histogram(text)
+                found = text.lower().encode().split()
+                words.update((lang, w) for w in found)
+                sums[lang] = sums.get(lang, 0) + np.append(class_histogram(text), len(found))
             if len(words) > COUNTED_WORDS:
                 yield frame()
         yield frame()
-        # character classes travel as words that no text can hold
-        words.update({(lang, b" %d" % i): int(n) for lang, h in classes.items() for i, n in enumerate(h)})
+        # character classes and the number of words travel as words that no text can hold
+        words.update({(lang, b" %d" % i): int(n) for lang, h in sums.items() for i, n in enumerate(h)})
         yield frame()
 
     counts = (map_frames(docs.where("lang is not null and text is not null").select("lang", "text"), count,
                          "lang string, word binary, n long")
               .groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    is_class = F.substring("word", 1, 1) == F.lit(b" ")
-    rank = F.row_number().over(Window.partitionBy("lang", is_class).orderBy(F.desc("n"), "word"))
-    worded = is_class | F.col("word").cast("string").rlike(r"\p{L}")  # marks of a few odd documents aren't the language's
+    is_sum = F.substring("word", 1, 1) == F.lit(b" ")
+    rank = F.row_number().over(Window.partitionBy("lang", is_sum).orderBy(F.desc("n"), "word"))
+    worded = is_sum | F.col("word").cast("string").rlike(r"\p{L}")  # marks of a few odd documents aren't the language's
     top = counts.where(worded).withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS).drop("rank")
-    total = counts.where(~is_class).groupBy("lang").agg(F.lit(None).cast("binary").alias("word"), F.sum("n").alias("n"))
-    found: dict[str, dict[bytes | None, int]] = {}
-    for r in top.union(total).collect():
-        found.setdefault(r.lang, {})[None if r.word is None else bytes(r.word)] = r.n
+    found: dict[str, dict[bytes, int]] = {}
+    for r in top.collect():
+        found.setdefault(r.lang, {})[bytes(r.word)] = r.n
     references = []
     for _, n in sorted(found.items()):
-        common = sorted(w for w in n if w and w[:1] != b" ")
+        common = sorted(w for w in n if w[:1] != b" ")
         uses = [n[w] for w in common]
         references.append((np.array([n.get(b" %d" % i, 0) for i in range(5)]),
-                           {w: i for i, w in enumerate(common)}, np.array([*uses, n.get(None, 0) - sum(uses)])))
+                           {w: i for i, w in enumerate(common)}, np.array([*uses, n.get(b" 5", 0) - sum(uses)])))
     return references
 
 
