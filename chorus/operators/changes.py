@@ -75,6 +75,12 @@ def fold_updates(updates: DataFrame) -> DataFrame:
     )
 
 
+def combine_folds(folds: DataFrame) -> DataFrame:
+    """One fold per comment from the folds of several parts of the feed, which may overlap."""
+    latest = [F.max_by(event, F.col(f"{event}.k")).alias(event) for event in ("life", "edit", "vote")]
+    return folds.groupBy("comment_id").agg(*latest, F.max("created").alias("created"))
+
+
 def _after(event: str) -> Column:
     """The event exists and comes after the last create/delete (if any)."""
     e = F.col(f"{event}.k")

@@ -4,7 +4,7 @@ Features are hashed lower-case scoring tokens plus the lexicon evidence of
 the sentence (its summed valence and the lexicon class).  A multinomial
 logistic regression learns the classes.  Training and prediction are Spark
 ML stages, so both run distributed; the lexicon features are a broadcast
-join and a per-sentence aggregate.
+join and one aggregate that carries the sentence along.
 """
 
 from __future__ import annotations
@@ -23,18 +23,17 @@ from chorus.operators.sentiment import Scorer, class_of_sum, lexicon_totals
 NUM_HASH_FEATURES = 1 << 16
 
 
-def sentence_features(sentences: DataFrame, lexicon: DataFrame, key: Sequence[str],
-                      text_col: str = "sentence") -> DataFrame:
+def sentence_features(sentences: DataFrame, lexicon: DataFrame, text_col: str = "sentence") -> DataFrame:
     """Add ``tokens``, ``lex_total`` and ``lex_class`` to every sentence row.
 
     White space is collapsed and trimmed first; a NULL text gives empty
-    features (the caller decides what such a row means).
+    features (the caller decides what such a row means).  The other columns
+    must tell sentences apart: all of them go through the aggregate that sums
+    up valences, so the text is read and moved once.
     """
-    key = list(key)
     text = F.trim(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"[ \t\n\r\f]+", " "))
     base = sentences.withColumn("_text", text)
-    totals = lexicon_totals(base.select(*key, "_text"), lexicon, key, "_text")
-    return base.join(totals, key, "left").select(
+    return lexicon_totals(base, lexicon, base.columns, "_text").select(
         "*",
         scoring_tokens_of(F.col("_text")).alias("tokens"),
         F.coalesce(F.col("total"), F.lit(0)).cast("double").alias("lex_total"),
@@ -66,7 +65,7 @@ def split_held_out(labeled: DataFrame, modulus: int = 10) -> tuple[DataFrame, Da
 
 def train(labeled: DataFrame, lexicon: DataFrame) -> PipelineModel:
     """Fit the classifier on ``(sentence_id, text, label)`` rows."""
-    feats = sentence_features(labeled, lexicon, ["sentence_id"], "text") \
+    feats = sentence_features(labeled, lexicon, "text") \
         .withColumn("label", F.col("label").cast("double"))
     return training_pipeline().fit(feats)
 
@@ -75,7 +74,7 @@ def predict(model: PipelineModel, sentences: DataFrame, lexicon: DataFrame, key:
             text_col: str = "sentence") -> DataFrame:
     """``(*key, sentiment_class)``; a NULL text gets a NULL class."""
     key = list(key)
-    feats = sentence_features(sentences.select(*key, text_col), lexicon, key, text_col)
+    feats = sentence_features(sentences.select(*key, text_col), lexicon, text_col)
     out = model.transform(feats)
     return out.select(*key, F.when(F.col(text_col).isNotNull(),
                                    F.col("prediction").cast("int")).alias("sentiment_class"))

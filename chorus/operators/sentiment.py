@@ -188,6 +188,12 @@ def sentence_frame(comments: DataFrame, keep: Sequence[str] = (),
         F.posexplode_outer(sentences_of(F.col("fragment"))).alias("sentence_pos", "sentence"))
 
 
+def is_unscorable(body: Column) -> Column:
+    """Whether a body has no score whatever its words: no fragment, or one without sentences."""
+    fragments = fragments_of(body)
+    return (F.size(fragments) == 0) | F.exists(fragments, lambda f: F.size(sentences_of(f)) == 0)
+
+
 def fragment_sentiment(classes: DataFrame, keep: Sequence[str] = (),
                    key: Sequence[str] = ("comment_id",)) -> DataFrame:
     """Mean class per fragment; NaN for a fragment without sentences."""

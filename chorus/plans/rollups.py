@@ -132,6 +132,7 @@ def comment_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(body.isin("[deleted]", "[removed]"), 1)).alias("n_removed_body"),
         F.count(F.when(F.col("votescore").isNull(), 1)).alias("n_null_votescore"),
         F.count(F.when(F.col("author").isNull(), 1)).alias("n_null_author"),
+        F.count_if(S.is_unscorable(body)).alias("n_unscorable"),
     )
     parents = comments.where(F.col("parent_id").isNotNull()).select("parent_id")
     ids = comments.select(F.col("comment_id").alias("parent_id"))
@@ -140,10 +141,9 @@ def comment_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .groupBy(F.sha2(body, 256).alias("digest")).agg(F.count("*").alias("k"))
                 .agg(F.coalesce(F.sum(F.when(F.col("k") > 1, F.col("k"))), F.lit(0)).cast("long")
                      .alias("n_repeated_body")))
-    scores = S.score_comments(comments, read_table(spark, tables_dir, "lexicon"))
-    unscorable = scores.agg(F.count(F.when(F.isnan("sentiment"), 1)).alias("n_unscorable"))
-    return (simple.crossJoin(F.broadcast(dangling)).crossJoin(F.broadcast(repeated))
-            .crossJoin(F.broadcast(unscorable)))
+    columns = [c for c in simple.columns if c != "n_unscorable"]
+    return simple.crossJoin(F.broadcast(dangling)).crossJoin(F.broadcast(repeated)) \
+        .select(*columns, "n_dangling_parent", "n_repeated_body", "n_unscorable")
 
 
 def _summary_sql(key_expr: str, key: str, where: str = "TRUE") -> str:

@@ -12,19 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from chorus.config import join_path, path_kind
+from chorus.config import join_path, new_output_dir, path_kind
 from chorus.functions.text import normalize_term
 from chorus.operators import changes as C
 from chorus.operators import replies as R
 from chorus.operators import search as Q
 from chorus.operators import sentiment as S
 from chorus.operators import text as X
-from chorus.operators.joins import broadcast_if_small
+from chorus.sources.sinks import write_result
 from chorus.sources.tables import COMMENT_UPDATES, COMMENTS, SEARCH_RESPONSES, read_table, table_path
 from chorus.streaming.common import (
     batch_folder,
@@ -221,159 +221,130 @@ def stream_response_docs(spark: SparkSession, tables_dir: str, out: str | None =
 
 # ---------------------------------------------------------------- collection from the change feed
 
-OVERLAY = T.StructType([*COMMENTS.fields, T.StructField("present", T.BooleanType())])
-LOG = T.StructType([*COMMENT_UPDATES.fields])
-ROW_REJECTS = T.StructType([
+DELIVERIES = T.StructType([
     T.StructField("update_id", T.LongType()), T.StructField("comment_id", T.LongType()),
     T.StructField("kind", T.StringType()), T.StructField("reason", T.StringType()),
 ])
 
 
-def start_comment_updates(spark: SparkSession, snapshot: DataFrame, updates_path: str, out: str,
-                          checkpoint: str, available_now: bool = False,
-                          max_files_per_trigger: int | None = None,
+def _folds_schema(spark: SparkSession) -> T.StructType:
+    return C.fold_updates(spark.createDataFrame([], COMMENT_UPDATES)).schema
+
+
+def start_comment_updates(spark: SparkSession, updates_path: str, out: str, checkpoint: str,
+                          available_now: bool = False, max_files_per_trigger: int | None = None,
                           processing_time: str | None = None,
-                          on_states: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Keep the collection current from the change feed.
-
-    Each micro-batch:
-
-    1. drops repeated deliveries by streaming state on ``update_id`` (kept in
-       the checkpoint, so a copy arriving in any later batch is dropped
-       without reading earlier output) and quarantines rows failing a
-       row-level check;
-    2. appends the new valid updates to ``<out>/log``;
-    3. recomputes the final state of every comment the batch touches from
-       its snapshot row and all of its logged updates, in change order, and
-       writes those states (with a ``present`` flag for deletions) to
-       ``<out>/overlay``.
-
-    A late update therefore still takes its place by ``(changed_at,
-    update_id)``.  Only the touched comments are rewritten per batch.
-    ``on_states(states, batch_id)``, when given, is called with the states
-    just written (read back from ``<out>/overlay``) so that results derived
-    from the collection can follow it in the same micro-batch.
+                          on_fold: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Keep what the change feed has done to each comment.
+
+    Each micro-batch folds its own updates into one row per touched comment
+    (the last create or delete, edit and vote) and writes those rows to
+    ``<out>/folds``; the ids of all updates, with the reason if one fails a
+    row-level check, go to ``<out>/deliveries``.  Neither earlier batches nor
+    the collection are read.  Folds of different batches combine to the fold
+    of the whole feed, so late updates take their place by ``(changed_at,
+    update_id)`` and repeated deliveries change nothing; no state is kept.
+    ``on_fold(folds, batch_id)``, when given, is called with the rows just
+    written, so that derived results can follow in the same micro-batch.
     """
-    stream = C.drop_redeliveries(table_stream(spark, updates_path, COMMENT_UPDATES, max_files_per_trigger))
-    log_dir, overlay_dir, quarantine_dir = (join_path(out, p) for p in ("log", "overlay", "quarantine"))
-    snap = snapshot.select(*C.COMMENT_COLUMNS)
+    stream = table_stream(spark, updates_path, COMMENT_UPDATES, max_files_per_trigger)
+    folds_dir, deliveries_dir = join_path(out, "folds"), join_path(out, "deliveries")
+    schema = _folds_schema(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("reason", C.row_reason()).persist()
-        write_batch(fresh.where(F.col("reason").isNotNull()).select("update_id", "comment_id", "kind", "reason"),
-                    quarantine_dir, batch_id)
-        write_batch(fresh.where(F.col("reason").isNull()).select(*COMMENT_UPDATES.fieldNames()),
-                    log_dir, batch_id)
-        log = read_batches(spark, log_dir, LOG).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = broadcast_if_small(
-            fresh.where(F.col("reason").isNull()).select("comment_id").distinct())
-        folded = C.fold_updates(log.join(touched, "comment_id", "left_semi"))
-        resolved = C.resolve(snap.join(touched, "comment_id", "left_semi"), folded)
-        states = touched.join(resolved, "comment_id", "left").withColumn(
-            "present", F.col("forum").isNotNull() | F.col("created_at").isNotNull())
-        write_batch(states.select(*OVERLAY.fieldNames()), overlay_dir, batch_id)
-        fresh.unpersist()
-        if on_states is not None:
-            written = spark.read.schema(OVERLAY).parquet(batch_folder(overlay_dir, batch_id))
-            on_states(written, batch_id)
+        marked = batch.withColumn("reason", C.row_reason()).persist()
+        write_batch(marked.select(*DELIVERIES.fieldNames()), deliveries_dir, batch_id)
+        write_batch(C.fold_updates(marked.where(F.col("reason").isNull())), folds_dir, batch_id)
+        marked.unpersist()
+        if on_fold is not None:
+            on_fold(spark.read.schema(schema).parquet(batch_folder(folds_dir, batch_id)), batch_id)
 
     return start_query(stream, process, checkpoint, available_now, processing_time=processing_time)
 
 
 def comment_updates_result(spark: SparkSession, snapshot: DataFrame, out: str) -> DataFrame:
-    """The current collection: snapshot rows without a newer state, plus the latest states."""
-    overlay = read_batches(spark, join_path(out, "overlay"), OVERLAY)
-    latest = latest_per_key(overlay, ["comment_id"], [c for c in OVERLAY.fieldNames() if c != "comment_id"])
-    kept = snapshot.select(*C.COMMENT_COLUMNS).join(latest.select("comment_id"), "comment_id", "left_anti")
-    return kept.unionByName(latest.where(F.col("present")).select(*C.COMMENT_COLUMNS))
+    """The current collection: the snapshot with the combined folds of all batches applied."""
+    folds = C.combine_folds(read_batches(spark, join_path(out, "folds"), _folds_schema(spark)))
+    return C.merge_updates(snapshot, write_result(folds, new_output_dir(spark, "folded_updates")))
 
 
 def comment_updates_quarantine(spark: SparkSession, snapshot: DataFrame, out: str) -> DataFrame:
     """Rejected updates so far: row-level failures plus updates naming no comment."""
-    rows = read_batches(spark, join_path(out, "quarantine"), ROW_REJECTS).drop("batch_id")
-    log = read_batches(spark, join_path(out, "log"), LOG).drop("batch_id")
+    seen = read_batches(spark, join_path(out, "deliveries"), DELIVERIES).drop("batch_id")
+    valid = seen.where(F.col("reason").isNull())
     known = snapshot.select("comment_id").unionByName(
-        log.where(F.col("kind") == "create").select("comment_id")).distinct()
-    unknown = log.where(F.col("kind").isin("edit", "vote", "delete")) \
-        .join(known, "comment_id", "left_anti") \
+        valid.where(F.col("kind") == "create").select("comment_id")).distinct()
+    unknown = valid.join(known, "comment_id", "left_anti") \
         .select("update_id", "comment_id", "kind", F.lit("unknown_comment").alias("reason"))
-    return rows.unionByName(unknown).dropDuplicates(["update_id"])
+    return C.drop_redeliveries(seen.where(F.col("reason").isNotNull()).unionByName(unknown))
 
 
 def stream_comment_updates(spark: SparkSession, tables_dir: str, out: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
     """Apply the whole change feed as a stream and return the current collection."""
     out, checkpoint = default_dirs(spark, "stream_comment_updates", out, checkpoint)
-    snapshot = read_table(spark, tables_dir, "comments")
-    run_to_end(start_comment_updates, spark=spark, snapshot=snapshot,
-               updates_path=table_path(tables_dir, "comment_updates"), out=out, checkpoint=checkpoint)
-    return comment_updates_result(spark, snapshot, out)
+    run_to_end(start_comment_updates, spark=spark, updates_path=table_path(tables_dir, "comment_updates"),
+               out=out, checkpoint=checkpoint)
+    return comment_updates_result(spark, read_table(spark, tables_dir, "comments"), out)
 
 
 # ---------------------------------------------------------------- comment scores from the feed
 
-SCORE_OVERLAY = T.StructType([
+TEXT_EVENTS = T.StructType([
     T.StructField("comment_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("update_id", T.LongType()),
+    T.StructField("has_body", T.BooleanType()),
     T.StructField("sentiment", T.DoubleType()),
-    T.StructField("live", T.BooleanType()),
 ])
 
 
-def _is_live(present: Column, body: Column) -> Column:
-    return F.coalesce(present, F.lit(False)) & body.isNotNull()
+def start_comment_scores(spark: SparkSession, lexicon: DataFrame, updates_path: str, out: str, checkpoint: str,
+                         available_now: bool = False, max_files_per_trigger: int | None = None,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Score the texts that the change feed brings, each when it arrives.
+
+    Runs the stream of ``start_comment_updates`` into ``<out>/collection``.
+    In the same micro-batch the newest created and edited text of each touched
+    comment is scored, and ``<out>/scores`` gets one row for each of its
+    creates, edits and deletes that may still count.  A vote scores nothing.
+    """
+    scores_dir = join_path(out, "scores")
+    key = ["comment_id", "kind"]
 
+    def score(folds: DataFrame, batch_id: int) -> None:
+        life = folds.where(F.col("life").isNotNull()).select("comment_id", "life.kind", "life.k.*", "life.body")
+        edit = folds.where(F.col("edit").isNotNull()).select(
+            "comment_id", F.lit("edit").alias("kind"), "edit.k.*", "edit.body")
+        events = life.unionByName(edit)
+        scored = events.join(S.score_comments(events.where(F.col("kind") != "delete"), lexicon, key=key), key, "left")
+        write_batch(scored.withColumn("has_body", F.col("body").isNotNull()).select(*TEXT_EVENTS.fieldNames()),
+                    scores_dir, batch_id)
 
-def start_comment_scores(spark: SparkSession, snapshot: DataFrame, lexicon: DataFrame, updates_path: str,
-                         out: str, checkpoint: str, available_now: bool = False,
-                         max_files_per_trigger: int | None = None,
-                         processing_time: str | None = None) -> StreamingQuery:
-    """Keep comment scores current from the change feed, rescoring only what changed.
-
-    Runs the collection stream of ``start_comment_updates`` into
-    ``<out>/collection`` and, in the same micro-batch, compares every touched
-    comment's new state with its state before the batch (its latest earlier
-    overlay row, else its snapshot row).  Only comments whose body changed,
-    that were created, or that lost or gained a body or their existence are
-    rescored; their rows go to ``<out>/scores`` with a ``live`` flag, false
-    for comments that no longer have a score.  A vote alone rescores nothing.
+    return start_comment_updates(spark, updates_path, join_path(out, "collection"), checkpoint, available_now,
+                                 max_files_per_trigger, processing_time, on_fold=score)
+
+
+def comment_scores_result(spark: SparkSession, snapshot: DataFrame, initial_scores: DataFrame,
+                          out: str) -> DataFrame:
+    """The current scores: those of the snapshot's texts that still stand, and of newer texts.
+
+    Of a comment's events the last counts, but edits before its last create or
+    delete don't, nor do edits of a comment that never existed.
     """
-    collection = join_path(out, "collection")
-    overlay_dir, scores_dir = join_path(collection, "overlay"), join_path(out, "scores")
-    snap = snapshot.select("comment_id", "body")
-
-    def rescore(states: DataFrame, batch_id: int) -> None:
-        touched = broadcast_if_small(states.select("comment_id"))
-        earlier = read_batches(spark, overlay_dir, OVERLAY).where(F.col("batch_id") < batch_id) \
-            .join(touched, "comment_id", "left_semi")
-        prev = latest_per_key(earlier, ["comment_id"], ["body", "present"])
-        from_snap = snap.join(touched, "comment_id", "left_semi").join(prev.select("comment_id"), "comment_id",
-                                                                      "left_anti") \
-            .withColumn("present", F.lit(True))
-        before = prev.unionByName(from_snap).select(
-            "comment_id", F.col("body").alias("body_before"),
-            _is_live(F.col("present"), F.col("body")).alias("live_before"))
-        now = states.select("comment_id", "body", _is_live(F.col("present"), F.col("body")).alias("live"))
-        diff = now.join(before, "comment_id", "left").withColumn("live_before", F.coalesce("live_before", F.lit(False)))
-        changed = diff.where((F.col("live") != F.col("live_before"))
-                             | (F.col("live") & ~F.col("body").eqNullSafe(F.col("body_before")))).persist()
-        rescored = S.score_comments(changed.where(F.col("live")).select("comment_id", "body"), lexicon) \
-            .withColumn("live", F.lit(True))
-        gone = changed.where(~F.col("live")).select("comment_id", F.lit(None).cast("double").alias("sentiment"),
-                                                     F.lit(False).alias("live"))
-        write_batch(rescored.unionByName(gone).select(*SCORE_OVERLAY.fieldNames()), scores_dir, batch_id)
-        changed.unpersist()
-
-    return start_comment_updates(spark, snapshot, updates_path, collection, checkpoint, available_now,
-                                 max_files_per_trigger, processing_time, on_states=rescore)
-
-
-def comment_scores_result(spark: SparkSession, initial_scores: DataFrame, out: str) -> DataFrame:
-    """The current scores: initial rows without a newer score, plus the latest live scores."""
-    overlay = read_batches(spark, join_path(out, "scores"), SCORE_OVERLAY)
-    latest = latest_per_key(overlay, ["comment_id"], ["sentiment", "live"])
-    kept = initial_scores.select("comment_id", "sentiment").join(latest.select("comment_id"), "comment_id",
-                                                                 "left_anti")
-    return kept.unionByName(latest.where(F.col("live")).select("comment_id", "sentiment"))
+    events = read_batches(spark, join_path(out, "scores"), TEXT_EVENTS)
+    k = F.struct("changed_at", "update_id")
+    is_edit = F.col("kind") == "edit"
+    last = events.groupBy("comment_id").agg(
+        F.max_by(F.struct("kind", "has_body", "sentiment"), k).alias("last"),
+        F.max_by("kind", F.when(~is_edit, k)).alias("life"))
+    last = write_result(last.select("comment_id", "last.*", "life"), new_output_dir(spark, "text_events"))
+    kept = initial_scores.select("comment_id", "sentiment").join(last, "comment_id", "left_anti")
+    live = last.where((F.col("kind") != "delete") & F.col("has_body"))
+    created = live.where(F.col("life") == "create")
+    edited = live.where(F.col("life").isNull()).join(snapshot.select("comment_id"), "comment_id", "left_semi")
+    return kept.unionByName(created.unionByName(edited).select("comment_id", "sentiment"))
 
 
 def stream_comment_scores(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -381,7 +352,7 @@ def stream_comment_scores(spark: SparkSession, tables_dir: str, out: str | None
     """Apply the whole change feed as a stream and return the refreshed comment scores.
 
     The scores of the snapshot are written once to ``<out>/initial_scores``
-    (kept across restarts); the stream then upserts only changed scores.
+    (kept across restarts); the stream then scores only new texts.
     """
     out, checkpoint = default_dirs(spark, "stream_comment_scores", out, checkpoint)
     snapshot = read_table(spark, tables_dir, "comments")
@@ -389,6 +360,6 @@ def stream_comment_scores(spark: SparkSession, tables_dir: str, out: str | None
     initial = join_path(out, "initial_scores")
     if path_kind(spark, join_path(initial, "_SUCCESS")) != "file":
         S.score_comments(snapshot, lexicon).write.mode("overwrite").parquet(initial)
-    run_to_end(start_comment_scores, spark=spark, snapshot=snapshot, lexicon=lexicon,
+    run_to_end(start_comment_scores, spark=spark, lexicon=lexicon,
                updates_path=table_path(tables_dir, "comment_updates"), out=out, checkpoint=checkpoint)
-    return comment_scores_result(spark, spark.read.parquet(initial), out)
+    return comment_scores_result(spark, snapshot, spark.read.parquet(initial), out)

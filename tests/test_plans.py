@@ -10,6 +10,7 @@ from chorus.operators import changes as C
 from chorus.operators import sentiment as S
 from chorus.operators import search as Q
 from chorus.operators.counts import top_n_per_group
+from chorus.operators.model import sentence_features
 from chorus.sources.tables import read_table
 
 
@@ -35,6 +36,12 @@ def test_scoring_shuffles_no_text_and_broadcasts_the_lexicon(spark, small):
     assert not any(c in cols for cols in moved for c in ("body", "fragment#", "sentence#", "token"))
 
 
+def test_features_of_a_trained_model_read_the_text_once(spark, small):
+    sentences = S.sentence_frame(read_table(spark, small, "comments"))
+    text = plan(sentence_features(sentences, read_table(spark, small, "lexicon")))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*body", text)) == 1
+
+
 def test_feed_is_folded_before_it_is_shuffled(spark, small):
     folded = C.fold_updates(read_table(spark, small, "comment_updates"))
     moved = shuffled_columns(spark, folded)

@@ -84,7 +84,7 @@ def test_collection_from_the_feed(spark, request, which):
     small = request.getfixturevalue(which)
     snapshot = read_table(spark, small, "comments")
     out = _two_goes(small, "comment_updates", "updates_path", J.start_comment_updates,
-                    redeliver=True, spark=spark, snapshot=snapshot)
+                    redeliver=True, spark=spark)
     want = rows_of(changes.merge_comment_updates(spark, small))
     assert rows_of(J.comment_updates_result(spark, snapshot, out)) == want
     rejects = rows_of(J.comment_updates_quarantine(spark, snapshot, out))
@@ -97,11 +97,11 @@ def test_scores_from_the_feed(spark, request, which):
     snapshot = read_table(spark, small, "comments")
     lexicon = read_table(spark, small, "lexicon")
     out = _two_goes(small, "comment_updates", "updates_path", J.start_comment_scores,
-                    redeliver=True, spark=spark, snapshot=snapshot, lexicon=lexicon)
+                    redeliver=True, spark=spark, lexicon=lexicon)
     initial = S.score_comments(snapshot, lexicon)
     merged, _ = changes.merged_collection(snapshot, read_table(spark, small, "comment_updates"))
     want = rows_of(S.score_comments(merged, lexicon))
-    assert rows_of(J.comment_scores_result(spark, initial, out)) == want
+    assert rows_of(J.comment_scores_result(spark, snapshot, initial, out)) == want
     assert want == rows_of(changes.refresh_comment_scores(spark, small))
 
 
@@ -120,7 +120,7 @@ def test_a_vote_alone_rescores_nothing(spark, small):
     spark.createDataFrame(pd.DataFrame([vote]), schema=read_table(spark, small, "comment_updates").schema) \
         .write.parquet(os.path.join(src, "feed"))
     work = tempfile.mkdtemp(prefix="stream-out-")
-    run_to_end(J.start_comment_scores, spark=spark, snapshot=snapshot, lexicon=lexicon,
+    run_to_end(J.start_comment_scores, spark=spark, lexicon=lexicon,
                updates_path=os.path.join(src, "feed"), out=work, checkpoint=os.path.join(work, "ck"))
     assert spark.read.parquet(os.path.join(work, "scores")).count() == 0
-    assert spark.read.parquet(os.path.join(work, "collection", "overlay")).count() == 1
+    assert spark.read.parquet(os.path.join(work, "collection", "folds")).count() == 1
