@@ -32,6 +32,7 @@ from chorus.llm.encoding import MARKS, TextEncoder, WordMemo, encoder
 
 LEXICON_WORDS = 1 << 15  # most frequent words that are compiled
 COUNTED_WORDS = 200_000  # distinct words a task holds before it passes them on
+CODED_WORDS = 150_000  # words whose codes a worker remembers, besides as many older ones
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -122,7 +123,7 @@ class LexiconCodec:
         self.lexicon, self.encoder = lexicon, enc
         size = enc.tokenizer.get_vocab_size()
         self.tokens = [enc.tokenizer.id_to_token(i) for i in range(size)]
-        self.memo = WordMemo(self.code)
+        self.memo = WordMemo(self.code, CODED_WORDS)
 
     def code(self, word: str) -> tuple[int, str, str]:
         """Number of tokens, their ids as text and their strings, each joined by spaces."""
@@ -148,7 +149,7 @@ class LexiconCodec:
         return sum(c[0] for c in codes), sha(1), sha(2)
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def codec(name: str, tokenizer: str) -> LexiconCodec:
     """The worker's codec, kept across tasks."""
     return LexiconCodec(Lexicon(SparkFiles.get(name)), encoder(tokenizer))
