@@ -27,10 +27,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.common import map_batches, map_frames
+from chorus.llm.common import map_batches, map_frames, materialize
 from chorus.llm.encoding import MARKS, TextEncoder, WordMemo, encoder
 
 LEXICON_WORDS = 1 << 15  # most frequent words that are compiled
+FREQUENCY_STEPS = 16  # for each doubling of a word's frequency
 COUNTED_WORDS = 200_000  # distinct words a task holds before it passes them on
 CODED_WORDS = 150_000  # words whose codes a worker remembers, besides as many older ones
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -156,7 +157,12 @@ def codec(name: str, tokenizer: str) -> LexiconCodec:
 
 
 def frequent_words(docs: DataFrame, tokenizer: str, limit: int = LEXICON_WORDS) -> list[str]:
-    """The ``limit`` most frequent words of all texts."""
+    """The most frequent words of all texts, at most ``limit``.
+
+    Words are ranked by steps of their frequency's logarithm, so that only a
+    short list of steps and the chosen words reach the driver.  A step that
+    would go over the limit is left out as a whole.
+    """
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,7 +178,11 @@ def frequent_words(docs: DataFrame, tokenizer: str, limit: int = LEXICON_WORDS)
         yield frame()
 
     counts = map_frames(docs.select("text"), count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    step = F.floor(F.log2("n") * FREQUENCY_STEPS).cast("int")
+    ranked = materialize(counts.select("word", step.alias("step")), "word_counts")
+    steps = ranked.groupBy("step").count().toPandas().sort_values("step", ascending=False)
+    chosen = steps.step[steps["count"].cumsum() <= limit]
+    return [r.word for r in ranked.where(F.col("step") >= int(chosen.min())).collect()] if len(chosen) else []
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
