@@ -1,11 +1,11 @@
 """Judge texts by the perplexity of a character model trained on trusted text.
 
 The model is an interpolated Kneser-Ney model with three discounts for each
-order.  Counts of all trusted documents are summed up by n-gram; joins on
-contexts and on shorter n-grams turn them into one log-probability for every
-n-gram that any document holds.  With ``SYMBOLS`` symbols and n-grams of
-``ORDER`` there are at most 16.8 million of them, so the finished table may be
-sent to every worker whatever the size of the collection.
+order.  It tells all characters apart, and its table grows with the text: joins
+on contexts and on shorter n-grams turn the counts of all trusted documents
+into one probability for every n-gram that any document holds.  No worker needs
+the whole table.  Documents are dealt into blocks, the different n-grams of
+each block are joined with the table, and each block is scored with its share.
 """
 
 from __future__ import annotations
@@ -14,45 +14,60 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from chorus.llm.characters import code_points, common_characters, symbol_table
-from chorus.llm.common import judge_batches, map_frames, materialize
+from chorus.llm.characters import code_points
+from chorus.llm.common import map_frames, materialize
 from chorus.operators.joins import broadcast_if_small
 
-SYMBOLS = 64  # 0 stands before a text, 63 for all but the most frequent characters
-ORDER = 4
+ORDER = 6
 CALIBRATION = 5  # one in so many trusted documents sets the thresholds and isn't trained on
+CHUNK = 1_000_000  # characters whose n-grams are looked up together
+BLOCK = 16_000_000  # characters of a block, about
+MIX = np.random.default_rng(6).integers(0, 2 ** 63, ORDER, "uint64") * np.uint64(2) + np.uint64(1)
 
 
-def grams(texts: list[str], table: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Position of each text that isn't empty, and the n-gram that ends at each of its characters."""
+def grams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The n-grams that end at each character, for some texts at a time.
+
+    Yields the text of each n-gram, its place among the different ones, their
+    64-bit keys, and their characters.  Zeros stand before a text.
+    """
+    parts, owners, size = [], [], 0
     for i, text in enumerate(texts):
         if text:
-            symbols = np.concatenate([np.zeros(ORDER - 1, "uint8"), table[code_points(text)]]).astype("int32")
-            code = symbols[:len(text)].copy()
-            for k in range(1, ORDER):
-                code = code * SYMBOLS + symbols[k:len(text) + k]
-            yield i, code
-
-
-def count_grams(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """``code, n``: every n-gram of any document, with its uses in documents marked ``train``."""
+            codes = code_points(text)
+            parts += [np.zeros(ORDER - 1, "<u4"), np.where(codes == 0, 0xFFFD, codes).astype("<u4")]
+            owners.append((i, len(codes)))
+            size += len(codes)
+        if parts and (size >= CHUNK or i == len(texts) - 1):
+            codes = np.concatenate(parts)
+            ends = np.flatnonzero(codes)
+            keys = np.zeros(len(codes) - ORDER + 1, "uint64")
+            for k in range(ORDER):
+                keys += codes[k:len(keys) + k] * MIX[k]
+            place, different = pd.factorize(keys[ends - ORDER + 1].view("int64"))
+            first = np.empty(len(different), "int64")
+            first[place[::-1]] = ends[::-1] - ORDER + 1
+            yield (np.repeat(*np.array(owners).T), place, different,
+                   np.lib.stride_tricks.sliding_window_view(codes, ORDER)[first])
+            parts, owners, size = [], [], 0
+
+
+def count_grams(docs: DataFrame) -> DataFrame:
+    """``key, gram, n``: every n-gram of any document, with its uses in documents marked ``train``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        size = SYMBOLS ** ORDER
-        trained, seen = np.zeros(size, "int32"), np.zeros(size, bool)
         for batch in batches:
-            train = batch.train.to_numpy()
-            for i, code in grams(list(batch.text), table):
-                seen[code] = True
-                if train[i]:
-                    np.add.at(trained, code, 1)
-        code = np.flatnonzero(seen)
-        yield pd.DataFrame({"code": code, "n": trained[code]})
+            train = batch.train.to_numpy("int64")
+            for owner, place, keys, letters in grams([*batch.text]):
+                yield pd.DataFrame({"key": keys, "gram": np.ascontiguousarray(letters).view(f"<U{ORDER}")[:, 0],
+                                    "n": np.bincount(place, train[owner], len(keys)).astype("int64")})
 
-    return (map_frames(docs.select("text", "train"), run, "code int, n long")
-            .groupBy("code").agg(F.sum("n").alias("n")))
+    return (map_frames(docs.select("text", "train"), run, "key long, gram string, n long")
+            .groupBy("key", "gram").agg(F.sum("n").alias("n")))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -67,19 +82,52 @@ def discounts(counts: DataFrame) -> list[float]:
 
 
 def probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """``code, p``: interpolated probability of each n-gram's last symbol after the others."""
-    if order == 0:
-        return counts.select("code", F.lit(1 / SYMBOLS).alias("p"))
+    """``gram, p``: interpolated probability of each n-gram's last character after the others."""
     one, two, more = discounts(counts)
     off = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-    counts = counts.select("code", "n", off.alias("off"), F.expr(f"code div {SYMBOLS}").alias("context"),
-                           (F.col("code") % SYMBOLS ** (order - 1)).alias("shorter"))
+    counts = counts.select("gram", "n", off.alias("off"), F.substring("gram", 1, order - 1).alias("context"),
+                           F.substring("gram", 2, order).alias("shorter"))
     contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("off").alias("spare"))
-    # A shorter n-gram counts the different symbols that it follows.
-    shorter = counts.groupBy(F.col("shorter").alias("code")).agg(F.count_if(F.col("n") > 0).alias("n"))
-    lower = probabilities(materialize(shorter, "grams"), order - 1).withColumnsRenamed({"code": "shorter", "p": "lower"})
+    if order == 1:
+        together = counts.withColumn("lower", F.lit(1 / max(counts.count(), 1)))
+    else:
+        # A shorter n-gram counts the different characters that it follows.
+        shorter = counts.groupBy(F.col("shorter").alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
+        lower = probabilities(materialize(shorter, "grams"), order - 1)
+        together = counts.join(lower.withColumnsRenamed({"gram": "shorter", "p": "lower"}), "shorter")
     p = F.when(F.col("total") > 0, (F.col("n") - F.col("off") + F.col("spare") * F.col("lower")) / F.col("total"))
-    return counts.join(contexts, "context").join(lower, "shorter").select("code", F.coalesce(p, "lower").alias("p"))
+    return together.join(contexts, "context").select("gram", F.coalesce(p, "lower").alias("p"))
+
+
+def score(docs: DataFrame, model: DataFrame, carry: list[str]) -> DataFrame:
+    """``doc, perplexity``: the columns in ``carry`` and the perplexity of every ``text``.
+
+    ``model`` has ``key, log``.  Both uses of the dealt documents read the same
+    columns, so that they are shuffled once.
+    """
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK + 1)
+    dealt = docs.select(F.struct(*carry).alias("doc"), "text",
+                        F.expr(f"pmod(xxhash64(doc_id, text), {blocks})").alias("block")).repartition("block")
+    target = StructType([dealt.schema["doc"], StructField("perplexity", DoubleType())])
+
+    def wanted(block: pa.Table) -> pa.Table:
+        keys = [k for _, _, k, _ in grams(block["text"].to_pylist())]
+        keys = np.unique(np.concatenate([np.zeros(0, "int64"), *keys]))
+        return pa.table({"block": np.full(len(keys), block["block"][0].as_py()), "key": keys})
+
+    def judge(block: pa.Table, share: pa.Table) -> pa.Table:
+        share = share.sort_by("key")
+        known, log = share["key"].to_numpy(), share["log"].to_numpy()
+        total, n = np.zeros(len(block)), np.zeros(len(block))
+        for owner, place, keys, _ in grams(block["text"].to_pylist()):
+            total += np.bincount(owner, log[np.searchsorted(known, keys)][place], len(block))
+            n += np.bincount(owner, minlength=len(block))
+        perplexity = pa.array(np.exp(-total / np.maximum(n, 1)), mask=n == 0)
+        return pa.table({"doc": block["doc"], "perplexity": perplexity})
+
+    shares = dealt.groupBy("block").applyInArrow(wanted, "block long, key long").join(model, "key")
+    return dealt.groupBy("block").cogroup(shares.groupBy("block")).applyInArrow(judge, target)
 
 
 def judge_perplexity(docs: DataFrame, labels: DataFrame, carry: list[str], quantile: float = 0.995,
@@ -100,24 +148,15 @@ def judge_perplexity(docs: DataFrame, labels: DataFrame, carry: list[str], quant
     held_out = F.crc32(F.col("doc_id").cast("string")) % CALIBRATION == 0
     marked = (docs.select("doc_id", "text", "lang")
               .join(broadcast_if_small(trusted.withColumn("trusted", F.lit(True))), "doc_id", "left")
-              .withColumn("train", F.coalesce("trusted", F.lit(False)) & ~held_out))
-    table = symbol_table(common_characters(marked.where("train"), SYMBOLS - 2), SYMBOLS - 1)
-    model = probabilities(materialize(count_grams(marked, table), "grams")).toPandas()  # bounded, see above
-    model = model.sort_values("code")
-    sent = docs.sparkSession.sparkContext.broadcast((model.code.to_numpy("int32"), np.log(model.p.to_numpy("float64"))))
-
-    def score(batch: pd.DataFrame) -> pd.DataFrame:
-        (known, log), out = sent.value, [None] * len(batch)
-        for i, code in grams(list(batch.text), table):
-            out[i] = float(np.exp(-log[np.searchsorted(known, code)].mean()))
-        return pd.DataFrame({"perplexity": pd.Series(out, dtype="object")})
-
-    scored = lambda rows, columns: judge_batches(rows, columns, ["text"], score, "perplexity double")
-    limits = (scored(marked.where("trusted and not train and text != ''"), ["lang"]).groupBy("doc.lang")
+              .withColumn("train", F.coalesce("trusted", F.lit(False)) & ~F.coalesce(held_out, F.lit(False))))
+    counts = materialize(count_grams(marked), "grams")
+    model = materialize(counts.select("key", "gram").join(probabilities(counts), "gram")
+                        .select("key", F.log("p").alias("log")), "model")
+    limits = (score(marked.where("trusted and not train and text != ''"), model, ["lang"]).groupBy("doc.lang")
               .agg((F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold"))).toPandas()
     by_lang = F.create_map(*(F.lit(x) for r in limits.dropna().itertuples() for x in (r.lang, r.threshold)))
     highest = F.lit(float(limits.threshold.max()) if len(limits) else float("inf"))
-    judged = scored(docs.withColumn("lang", F.col("lang").cast("string")), [*carry, F.col("lang").alias("judged_as")])
+    judged = score(docs.withColumn("judged_as", F.col("lang").cast("string")), model, [*carry, "judged_as"])
     threshold = F.coalesce(by_lang[F.col("doc.judged_as")], highest) if len(limits.dropna()) else highest
     return (judged.withColumn("threshold", threshold).withColumn("doc", F.col("doc").dropFields("judged_as"))
             .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))))
