@@ -19,14 +19,25 @@ from pyspark.sql import functions as F
 
 from chorus.llm.common import materialize
 
+
+
+def run_of(marks: str) -> str:
+    """Pattern of a whole run of 24 or more letters, digits and ``marks`` that holds a digit and a letter."""
+    return (f"(?<![A-Za-z0-9{marks}])(?=[A-Za-z{marks}]*+[0-9])(?=[0-9{marks}]*+[A-Za-z])"
+            f"[A-Za-z0-9{marks}]{{24,}}+")
+
+
 PATTERNS = {  # in the order in which spans with equal starts are listed
     "assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
-    # a whole run of 24 or more that holds a digit and a letter
-    "random": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{24,}+",
+    "random": run_of("+/_=-"),
 }
 BASE = ["assign", "access", "hex"]
+PADDING = "(?:=++(?![A-Za-z0-9+/_-]))?"
+RUNS = {  # a name or path beside a random value makes the whole look ordinary, so the parts are tested too
+    "whole": PATTERNS["random"], "value": run_of("+/_-") + PADDING, "part": run_of("+_-") + PADDING,
+}
 MIN_ASSIGNED = 6
 LEVEL = 0.05
 LOG_STEPS = 20  # steps of a p-value's decimal logarithm that are told apart
@@ -48,6 +59,15 @@ def spans(cut: str, found: str) -> Column:
         ).spans""")
 
 
+def match_all(texts: DataFrame, column: str, patterns: dict[str, str]) -> DataFrame:
+    """``texts`` with the ``spans`` of each pattern in a column of its name."""
+    cuts = texts.select("*", *(F.split(column, F.lit(p), -1).alias(f"cut_{k}") for k, p in patterns.items()))
+    matched = cuts.select("*", *(F.when(F.size(f"cut_{k}") > 1, F.regexp_extract_all(column, F.lit(p), F.lit(0)))
+                                 .otherwise(F.array().cast("array<string>")).alias(f"found_{k}")
+                                 for k, p in patterns.items()))
+    return matched.select(*texts.columns, *(spans(f"cut_{k}", f"found_{k}").alias(k) for k in patterns))
+
+
 def tail(z: str) -> str:
     """SQL for the chance of a normal value above ``z``."""
     return f"1 / (1 + exp(1.5976 * least({z}, 12) + 0.07056 * pow(least({z}, 12), 3)))"
@@ -102,29 +122,33 @@ def find_secrets(docs: DataFrame, carry: list[str]) -> DataFrame:
     struct ``doc``, so their names can't clash.  ``base`` and ``found`` list
     ``start, kind, end`` (code points, end exclusive; ``kind`` is the place in
     ``PATTERNS``) by start and kind: the spans of the three patterns, and those
-    with the random strings that overlap none of them.  Null and empty texts
-    have no spans; repeated rows are searched each on its own.
+    with the random strings in what they leave of the text.  Of random strings
+    within each other the longest is listed.  Null and empty texts have no
+    spans; repeated rows are searched each on its own.
     """
     texts = docs.select(F.struct(*carry).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    cuts = texts.select("*", *(F.split("text", p, -1).alias(f"cut_{k}") for k, p in PATTERNS.items()))
-    matches = lambda kind, group: F.when(
-        F.size(f"cut_{kind}") > 1, F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(group))
-    ).otherwise(F.array().cast("array<string>"))
-    matched = cuts.select("*", *(matches(k, 0).alias(f"found_{k}") for k in PATTERNS), matches("assign", 2).alias("assigned"))
-    found = matched.select("doc", "assigned", *(spans(f"cut_{k}", f"found_{k}").alias(k) for k in PATTERNS))
+    found = match_all(texts, "text", {k: PATTERNS[k] for k in BASE}).withColumn("assigned", F.when(
+        F.size("assign") > 0, F.regexp_extract_all("text", F.lit(PATTERNS["assign"]), F.lit(2))))
     found = found.withColumn("assign", F.expr(f"filter(assign, (s, i) -> length(assigned[i]) >= {MIN_ASSIGNED})"))
     listed = ", ".join(f"transform({k}, s -> struct(s.start as start, {i} as kind, s.end as end))"
                        for i, k in enumerate(BASE))
-    found = found.select("doc", "random", F.expr(f"array_sort(concat({listed}))").alias("base"))
-    found = found.withColumn("random", F.expr(
-        "filter(random, r -> not exists(base, b -> b.start < r.end and r.start < b.end))"))
+    found = found.select("doc", "text", F.expr(f"array_sort(concat({listed}))").alias("base"))
+    rest = F.when(F.size("base") > 0, F.expr("""aggregate(base, struct('' as text, 0 as at),
+        (a, s) -> if(s.end <= a.at, a, struct(concat(a.text, substr(text, a.at + 1, greatest(s.start - a.at, 0)),
+                     repeat(' ', s.end - greatest(s.start, a.at))) as text, s.end as at)),
+        a -> concat(a.text, substr(text, a.at + 1)))""")).otherwise(F.col("text"))
+    found = match_all(found.select("doc", "base", rest.alias("rest")), "rest", RUNS)
+    found = found.withColumn("random", F.array_distinct(F.concat(*RUNS)))
     tested = materialize(found.select("doc", "base", p_values("random").alias("random")), "secrets")
     limits = cleared_below(tested.select(F.explode("random").alias("r")).select("r.*"))
     limit = " ".join(f"when {c} then {p!r}D" for c, p in limits.items())
     limit = f"case {length_class('r.length')} {limit} else 0D end" if limits else "0D"
     secret = F.expr(f"transform(filter(random, r -> r.p > {limit}), "
                     f"r -> struct(r.start as start, {len(BASE)} as kind, r.end as end))")
-    return tested.select("doc", "base", F.array_sort(F.concat("base", secret)).alias("found"))
+    widest = F.expr("""filter(secret, s -> not exists(secret, o ->
+        o.start <= s.start and s.end <= o.end and o.end - o.start > s.end - s.start))""")
+    return (tested.select("doc", "base", secret.alias("secret"))
+            .select("doc", "base", F.array_sort(F.concat("base", widest)).alias("found")))
 
 
 def listing(found: str) -> Column:
