@@ -24,7 +24,7 @@ from chorus.llm.common import judge_batches, map_frames
 COMMON_WORDS = 50  # of each language
 COUNTED_WORDS = 200_000  # distinct words a counting task holds before it passes them on
 MIN_WORDS = 50  # fewer fail the base rules
-JUDGED_WORDS = 100  # shorter texts are too short for their distance to mean anything
+JUDGED_WORDS = 100  # shorter texts are too short for their word distance to mean anything
 MAX_CLASS_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.2  # besides what chance adds in a text of n words: CHANCE / sqrt(n)
 CHANCE = 1.8
@@ -136,8 +136,8 @@ def quality_rules(docs: DataFrame, carry: list[str]) -> DataFrame:
     ``docs`` needs ``text`` and ``lang``; the columns in ``carry`` are returned
     in the struct ``doc``.  Adds the measures, ``base_failed`` (fewer than 50 words, or
     over half of them in repeated passages), the two distances and ``kept``.
-    A text is dropped if it fails the base rules or, from 100 words on, strays
-    too far from every language.  Null and empty texts have no words and are
+    A text is dropped if it fails the base rules or strays too far from every
+    language: by its character classes or, from 100 words on, by its words.  Null and empty texts have no words and are
     dropped.  Documents without a language are judged but teach nothing;
     where no document has one, only the base rules count.
     """
@@ -148,10 +148,9 @@ def quality_rules(docs: DataFrame, carry: list[str]) -> DataFrame:
         out = pd.DataFrame([measures(t) for t in texts], columns=MEASURES, dtype="int64")
         out[["class_distance", "word_distance"]] = np.array([strays(t, references.value) for t in texts]).reshape(-1, 2)
         out["base_failed"] = (out.n_words < MIN_WORDS) | (100 * out.n_repeat_words > 50 * out.n_words)
-        far = (out.class_distance > MAX_CLASS_DISTANCE) | (
-            out.word_distance > MAX_WORD_DISTANCE + CHANCE / np.sqrt(out.n_words.clip(lower=1)))
-        judged = (out.n_words >= JUDGED_WORDS) & bool(references.value)
-        return out.assign(kept=~out.base_failed & ~(judged & far))
+        far = (out.class_distance > MAX_CLASS_DISTANCE) | ((out.n_words >= JUDGED_WORDS) & (
+            out.word_distance > MAX_WORD_DISTANCE + CHANCE / np.sqrt(out.n_words.clip(lower=1))))
+        return out.assign(kept=~out.base_failed & ~(far & bool(references.value)))
 
     return judge_batches(docs, carry, ["text"], judge,
                          "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
