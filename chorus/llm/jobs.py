@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.config import new_output_dir
-from chorus.llm import cosine, language, lexicon, packing, perplexity, quality, secrets, simhash, token_store
+from chorus.llm import cosine, language, lexicon, packing, perplexity, quality, resampling, secrets, simhash, token_store, warc
 from chorus.llm.common import read_named
 from chorus.llm.encoding import tokenizer_json
 
@@ -65,6 +65,21 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents scored by likeness to the benchmark texts, with the rank of the twentieth that is drawn."""
+    docs, target = (read_named(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return resampling.draw_like(docs, target)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, make each record readable on its own, and read them back."""
+    path = new_output_dir(spark, "archived_pages")
+    written = warc.write_archives(read_named(spark, tables_dir, "pages"), f"{path}/streams")
+    warc.normalise_archives(written, f"{path}/records")
+    return warc.read_archives(spark, f"{path}/records", payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
 def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in all documents: counts by kind, a digest of the base spans, and all spans."""
     found = secrets.find_secrets(read_named(spark, tables_dir, "documents"), ["doc_id"])
