@@ -17,30 +17,48 @@ from chorus.llm.jobs import BYTE_TOKENIZER
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves or have the wrong shape."""
+    """Drop documents that are too short, repeat themselves or have the wrong shape.
+
+    Null and empty texts are too short.  Repeated rows are judged alike.
+    """
     return quality.quality_rules(docs, docs.columns).where("kept").select("doc.*")
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that read unlike trusted text."""
+    """Drop documents that read unlike trusted text.
+
+    Null and empty texts go.  Documents whose perplexity equals the threshold
+    stay, and so does all other text if none is trusted.
+    """
     labels = read_named(spark, tables_dir, "labels")
     return perplexity.judge_perplexity(docs, labels, docs.columns).where("kept").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=2)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    """Keep one document of each group of near-duplicates.
+
+    Rows are numbered first, so of rows that repeat an id, or have none, one
+    stays as well.  Null and empty texts are alike and count as one group.
+    """
+    rows = materialize(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle=3, radius=2)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace secrets by a mark and bring the length up to date."""
+    """Replace secrets by a mark and bring the length up to date.
+
+    No document goes.  A null text stays null and has no length.
+    """
     return secrets.without_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack what remains into sequences of 2048 tokens."""
+    """Pack what remains into sequences of 2048 tokens.
+
+    Longer texts are cut; a null or empty text is the end mark alone.
+    """
     return packing.pack_documents(docs, tokenizer_json(BYTE_TOKENIZER))
 
 
