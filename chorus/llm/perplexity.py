@@ -32,7 +32,7 @@ from chorus.operators.joins import broadcast_if_small
 ORDER = 6
 CALIBRATION = 5  # one in so many trusted documents sets the thresholds and isn't trained on
 CHUNK = 2_000_000  # bytes whose runs are looked up together
-BLOCK = 32_000_000  # bytes of a block, about
+BLOCK = 16_000_000  # bytes of a block, about
 RUNS = 8_000_000  # different runs that a counting task holds before it sends them on
 SHARDS = 256
 BLOCKS_SERVED = 256  # blocks that one copy of a shard answers
