@@ -195,15 +195,21 @@ class Shard:
         return p
 
 
+def texts_of(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of packed documents, which lie among the carried columns if these include them."""
+    column = batch["text"] if "text" in batch.schema.names else batch["doc"].field("text")
+    return column.cast(pa.binary())
+
+
 def pack_blocks(docs: DataFrame, carry: list[str]) -> DataFrame:
     """``block, docs``: some documents of a task in each row, compressed, with a struct of the columns in ``carry``."""
-    rows = docs.select(F.struct(*carry).alias("doc"), F.col("text").cast("binary").alias("text"))
+    rows = docs.select(F.struct(*carry).alias("doc"), *(["text"] if "text" not in carry else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, n = [], 0, TaskContext.get().partitionId() << 32
         for batch in slices(batches):
             held.append(batch)
-            size += pc.sum(pc.binary_length(batch["text"])).as_py() or 0
+            size += pc.sum(pc.binary_length(texts_of(batch))).as_py() or 0
             if size >= BLOCK:
                 yield packed(held, n)
                 held, size, n = [], 0, n + 1
@@ -237,7 +243,7 @@ def score(docs: DataFrame, counts: DataFrame, parameters: tuple, carry: list[str
 
     def wanted(block: pa.Table) -> pa.Table:
         runs = np.unique(np.concatenate([np.zeros(0, "uint64"), *(
-            different for batch in batches_of(block) for _, _, different in runs_of(batch["text"].to_pylist()))]))
+            different for batch in batches_of(block) for _, _, different in runs_of(texts_of(batch).to_pylist()))]))
         rows = [(s, pack(runs[i])) for s, i in by_shard(runs)]
         number = block["block"][0].as_py()
         return pa.table({"shard": pa.array([s for s, _ in rows], "int32"), "copy": pa.array([number % copies] * len(rows), "int32"),
@@ -253,7 +259,7 @@ def score(docs: DataFrame, counts: DataFrame, parameters: tuple, carry: list[str
     def judge(block: pa.Table, answers: pa.Table) -> pa.Table:
         logs = dict(zip(answers["shard"].to_pylist(), answers["logs"].to_pylist()))
         batches = list(batches_of(block))
-        found = [[(owner, place.astype("int32"), different) for owner, place, different in runs_of(b["text"].to_pylist())]
+        found = [[(owner, place.astype("int32"), different) for owner, place, different in runs_of(texts_of(b).to_pylist())]
                  for b in batches]
         runs = np.unique(np.concatenate([np.zeros(0, "uint64"), *(d for parts in found for _, _, d in parts)]))
         log = np.zeros(len(runs))
