@@ -13,6 +13,8 @@ task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,21 +58,28 @@ def rejects(comments: DataFrame, updates: DataFrame, folded: DataFrame) -> DataF
     return drop_redeliveries(failed.unionByName(lost)).select("update_id", "comment_id", "kind", "reason")
 
 
-def fold_updates(updates: DataFrame) -> DataFrame:
+def event_structs() -> tuple[Column, Column, Column]:
+    """What is kept of a create or delete, of an edit and of a vote, each with its order key ``k``."""
+    k = F.struct("changed_at", "update_id").alias("k")
+    return (F.struct(k, "kind", "forum", "author", "parent_id", "votescore", "body", "changed_at"),
+            F.struct(k, "body", "changed_at"), F.struct(k, "votescore"))
+
+
+def fold_updates(updates: DataFrame, key: Sequence[str] = ("comment_id",)) -> DataFrame:
     """Per comment, the last create-or-delete and the last edit and vote.
 
     ``updates`` holds updates that pass the row-level checks; repeated
-    deliveries change nothing.  Returns one row per ``comment_id`` with structs
+    deliveries change nothing.  Returns one row per ``key`` with structs
     ``life``, ``edit`` and ``vote`` (NULL when there is no such update), each
     carrying its order key ``k``, and whether the feed ever ``created`` it.
     """
     k = F.struct("changed_at", "update_id")
     kind = F.col("kind")
-    life = F.struct(k.alias("k"), "kind", "forum", "author", "parent_id", "votescore", "body", "changed_at")
-    return updates.groupBy("comment_id").agg(
+    life, edit, vote = event_structs()
+    return updates.groupBy(*key).agg(
         F.max_by(life, F.when(kind.isin("create", "delete"), k)).alias("life"),
-        F.max_by(F.struct(k.alias("k"), "body", "changed_at"), F.when(kind == "edit", k)).alias("edit"),
-        F.max_by(F.struct(k.alias("k"), "votescore"), F.when(kind == "vote", k)).alias("vote"),
+        F.max_by(edit, F.when(kind == "edit", k)).alias("edit"),
+        F.max_by(vote, F.when(kind == "vote", k)).alias("vote"),
         F.max(kind == "create").alias("created"),
     )
 
@@ -87,13 +96,13 @@ def _after(event: str) -> Column:
     return e.isNotNull() & (F.col("life.k").isNull() | (e > F.col("life.k")))
 
 
-def states(snapshot: DataFrame, folded: DataFrame) -> DataFrame:
+def states(snapshot: DataFrame, folded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """State of every comment that ``folded`` touches, before and after the feed.
 
     ``snapshot`` holds the touched comments as they were (any may be absent).
     Returns the collection's columns as they are after the feed, ``present``
     (false for deleted comments and those that never existed), ``was_present``
-    and ``old_body``.
+    and ``old_body``, and the columns of ``folded`` named in ``keep``.
     """
     s = snapshot.select(*[F.col(c).alias(f"s_{c}") for c in COMMENT_COLUMNS])
     j = folded.join(s, folded["comment_id"] == s["s_comment_id"], "left")
@@ -118,6 +127,7 @@ def states(snapshot: DataFrame, folded: DataFrame) -> DataFrame:
         F.coalesce(created, was_present).alias("present"),
         was_present.alias("was_present"),
         F.col("s_body").alias("old_body"),
+        *keep,
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chorus.config import join_path, new_output_dir
 from chorus.operators import changes as C
 from chorus.operators import sentiment as S
+from chorus.operators import versions
 from chorus.operators.joins import broadcast_if_small
 from chorus.sources.sinks import write_result
 from chorus.sources.tables import read_table, spread_scan
@@ -90,3 +91,12 @@ def edit_sentiment_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.when(F.col("version") == 1, F.col("sentiment"))).alias("new_sentiment"))
     return changed.select("comment_id").join(pivot, "comment_id", "left") \
         .select("comment_id", "old_sentiment", "new_sentiment")
+
+
+def comment_versions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The history of every comment: each version with its period, written as a table.
+
+    The collection at any time is the rows whose period holds it.
+    """
+    comments, updates = _inputs(spark, tables_dir)
+    return write_result(versions.comment_versions(comments, updates), out or new_output_dir(spark, "comment_versions"))
