@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from chorus.plans import collection, rollups, search, topic
+from chorus.plans import collection, rollups, search, topic, words
 from tests.conftest import duck_rows, rows_of
 
 CASES = [
@@ -27,6 +27,7 @@ CASES = [
     (rollups, "forum_daily_sentiment"),
     (rollups, "sentiment_by_votescore"), (rollups, "most_negative_comments"),
     (rollups, "forum_top_words"), (rollups, "comment_quality_report"),
+    (words, "word_sentiment"), (words, "topic_keywords"), (words, "weekly_rising_words"), (words, "lexicon_gaps"),
 ]
 
 
