@@ -8,6 +8,8 @@ taken before any vote filter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,13 +103,14 @@ def top_by_votes(comments: DataFrame, rows: int | None) -> DataFrame:
     return comments.orderBy(F.desc_nulls_last("votescore"), F.asc("comment_id")).limit(rows)
 
 
-def top_of_buckets(ranked: DataFrame, order: list[Column], rows: int, buckets: int = 200) -> DataFrame:
-    """The first ``rows`` rows of each of ``buckets`` parts, among which are the first ``rows`` of all.
+def top_of_buckets(ranked: DataFrame, order: list[Column], rows: int, buckets: int = 200,
+                   groups: Sequence[str] = ()) -> DataFrame:
+    """The first ``rows`` rows of each of ``buckets`` parts, among which are the first ``rows`` of all, or of each group.
 
     Tasks send their best rows to many tasks instead of one, so the last step
     ranks at most ``rows * buckets`` rows however large the collection is.
     """
-    part = Window.partitionBy(F.pmod(F.xxhash64("comment_id"), F.lit(buckets))).orderBy(*order)
+    part = Window.partitionBy(*groups, F.pmod(F.xxhash64("comment_id"), F.lit(buckets))).orderBy(*order)
     return ranked.withColumn("_nth", F.row_number().over(part)).where(F.col("_nth") <= rows).drop("_nth")
 
 

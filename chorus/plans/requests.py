@@ -10,15 +10,15 @@ of requests the way a loop of single jobs would.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chorus.config import join_path, new_output_dir, work_dir
 from chorus.functions.text import normalized_term_col
 from chorus.operators import sentiment as S
 from chorus.operators import text as X
+from chorus.operators.counts import top_n_per_group
 from chorus.operators.joins import broadcast_if_small
-from chorus.operators.search import multi_term_relevance
+from chorus.operators.search import multi_term_relevance, top_of_buckets
 from chorus.sources.sinks import write_result
 from chorus.sources.tables import read_table
 
@@ -57,9 +57,9 @@ def validate_requests(requests: DataFrame, job: str) -> DataFrame:
 def select_for_requests(comments: DataFrame, valid: DataFrame) -> DataFrame:
     """``(request_id, comment_id)`` of the comments each valid request keeps.
 
-    The ranking window is capped at the largest request cap, which Spark
-    applies inside each task before the shuffle; each request then keeps its
-    own number of rows.
+    A request's candidates are first ranked in many parts, each cut at the
+    largest request cap, so one task ranks a bounded number of them; each
+    request then keeps its own number of rows.
     """
     terms = valid.select(F.col("norm_term").alias("term")).distinct()
     rel = multi_term_relevance(comments, terms)
@@ -70,8 +70,8 @@ def select_for_requests(comments: DataFrame, valid: DataFrame) -> DataFrame:
     key = F.when(F.col("use_order") == "votescore", F.col("votescore").cast("double")) \
         .otherwise(F.col("relevance"))
     cap = valid.agg(F.max("use_rows")).first()[0] or 0
-    w = Window.partitionBy("request_id").orderBy(key.desc_nulls_last(), F.col("comment_id").asc())
-    ranked = cands.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= F.lit(cap))
+    order = [key.desc_nulls_last(), F.col("comment_id").asc()]
+    ranked = top_n_per_group(top_of_buckets(cands, order, cap, groups=["request_id"]), ["request_id"], order, cap, "rn")
     return ranked.where(F.col("rn") <= F.col("use_rows")).select("request_id", "comment_id")
 
 

@@ -6,10 +6,14 @@ columns changed type, and lets Parquet prune columns and push filters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chorus.config import join_path
+from chorus.functions.json_text import whole_value
 
 COMMENTS = T.StructType([
     T.StructField("comment_id", T.LongType()),
@@ -99,11 +103,46 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
     return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(tables_dir, name))
 
 
+def escaped_path(path: str) -> str:
+    """``path`` with the characters that file patterns give a meaning to taken literally."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def _json_value(record: Column, field: T.StructField) -> Column:
+    """One field of a parsed record in its declared type; a value of another type fails the job."""
+    value = F.try_variant_get(record, f"$.{field.name}", "variant")
+    found = F.schema_of_variant(value)
+    is_time = isinstance(field.dataType, T.TimestampType)
+    wanted = "STRING" if is_time else {"bigint": "BIGINT", "string": "STRING"}[field.dataType.simpleString()]
+    text = F.variant_get(value, "$", "string")
+    if is_time:
+        # A time without a zone is in UTC whatever the session's zone.
+        has_zone = text.rlike(r"(?:Z|UTC|[+-]\d{2}:?\d{2})$") | ~text.contains(":")
+        read = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z"))).cast("timestamp")
+    else:
+        read = F.variant_get(value, "$", field.dataType.simpleString())
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name} should be {wanted} and is "), found)).cast(field.dataType)
+    return F.when(value.isNull() | F.is_variant_null(value), F.lit(None)).when(found == wanted, read).otherwise(wrong)
+
+
 def scan_comments(spark: SparkSession, path: str, fmt: str = "parquet",
                   columns: list[str] | None = None) -> DataFrame:
     """Read a comment collection from ``path`` and keep ``columns`` (all by default).
 
-    JSON and CSV inputs get the declared schema too, so nothing is inferred.
+    ``path`` is a file or a folder, whatever its name, with files at any depth;
+    ``fmt`` is 'parquet' or 'json', with one object per line.  Columns have
+    their declared types and an absent one is null.  A line that isn't a JSON
+    object, or a value of another type, fails the job when the row is read.
     """
-    df = spark.read.schema(COMMENTS).format(fmt).load(path)
-    return df.select(*columns) if columns else df
+    fields = [COMMENTS[c] for c in columns or COMMENTS.names]
+    reader = spark.read.option("recursiveFileLookup", True)
+    if fmt == "parquet":
+        return reader.schema(T.StructType(fields)).parquet(escaped_path(path))
+    if fmt != "json":
+        raise ValueError(f"unknown format {fmt!r}: a collection is read from 'parquet' or 'json'")
+    line = F.col("value")
+    record = F.when(line.rlike(r"^[ \t\r]*\{"), whole_value(line))
+    bad = F.raise_error(F.concat(F.lit("not a JSON object: "), F.substring(line, 1, 80)))
+    parsed = reader.option("lineSep", "\n").text(escaped_path(path)) \
+        .select(F.coalesce(record, bad.cast("string").cast("variant")).alias("record"))
+    return parsed.select(*(_json_value(F.col("record"), f).alias(f.name) for f in fields))

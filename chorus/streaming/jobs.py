@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chorus.config import join_path, new_output_dir, path_kind
-from chorus.functions.text import normalize_term
+from chorus.functions.text import normalize_term, normalized_term_col, search_tokens_of
 from chorus.operators import changes as C
 from chorus.operators import replies as R
 from chorus.operators import search as Q
 from chorus.operators import sentiment as S
 from chorus.operators import text as X
+from chorus.operators.joins import broadcast_if_small
 from chorus.sources.sinks import write_result
 from chorus.sources.tables import COMMENT_UPDATES, COMMENTS, SEARCH_RESPONSES, read_table, table_path
 from chorus.streaming.common import (
@@ -128,6 +129,47 @@ def stream_topic_word_counts(spark: SparkSession, tables_dir: str, term: str = "
     return topic_word_counts_result(spark, out)
 
 
+# ---------------------------------------------------------------- mention alerts
+
+ALERTS = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("comment_id", T.LongType())])
+
+
+def start_mention_alerts(spark: SparkSession, comments_path: str, requests: DataFrame, out: str, checkpoint: str,
+                         available_now: bool = False, max_files_per_trigger: int | None = None,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Stream comments; append an alert for each standing request whose term a new comment mentions.
+
+    Each micro-batch is joined with the valid requests and writes its alerts
+    to a folder of its own.  A batch that is repeated after a stop replaces
+    that folder, so no alert is lost or appears twice.
+    """
+    term = normalized_term_col(F.col("term"))
+    standing = requests.select("request_id", "submitted_at", term.alias("token")).where(F.col("token").isNotNull())
+    stream = table_stream(spark, comments_path, COMMENTS, max_files_per_trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        tokens = batch.where(F.col("body").isNotNull()).select(
+            "comment_id", "created_at", F.explode(F.array_distinct(search_tokens_of(F.col("body")))).alias("token"))
+        alerts = tokens.join(broadcast_if_small(standing), "token").where(F.col("created_at") >= F.col("submitted_at"))
+        write_batch(alerts.select("request_id", "comment_id"), out, batch_id)
+
+    return start_query(stream, process, checkpoint, available_now, processing_time=processing_time)
+
+
+def mention_alerts_result(spark: SparkSession, out: str) -> DataFrame:
+    """All alerts so far: ``(request_id, comment_id)``."""
+    return read_batches(spark, out, ALERTS).drop("batch_id")
+
+
+def stream_mention_alerts(spark: SparkSession, tables_dir: str, out: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Process all available comments as a stream and return who is alerted of which."""
+    out, checkpoint = default_dirs(spark, "stream_mention_alerts", out, checkpoint)
+    run_to_end(start_mention_alerts, spark=spark, comments_path=table_path(tables_dir, "comments"),
+               requests=read_table(spark, tables_dir, "topic_requests"), out=out, checkpoint=checkpoint)
+    return mention_alerts_result(spark, out)
+
+
 # ---------------------------------------------------------------- hourly change counts
 
 HOURLY = T.StructType([

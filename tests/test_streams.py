@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import regex
+from pyspark.sql import functions as F
 
 from chorus.operators import sentiment as S
 from chorus.plans import changes, replies, rollups
@@ -56,6 +59,16 @@ def test_topic_word_counts(spark, small):
     assert rows_of(J.topic_word_counts_result(spark, out)) == rows_of(want)
 
 
+def test_mention_alerts(spark, small):
+    requests = read_table(spark, small, "topic_requests")
+    early = requests.select("request_id", "term", F.lit("2026-03-01 00:00:00").cast("timestamp").alias("submitted_at"))
+    out = _two_goes(small, "comments", "comments_path", J.start_mention_alerts, spark=spark, requests=early)
+    terms = [(r.request_id, (r.term or "").strip().lower(), r.submitted_at) for r in early.collect()]
+    want = Counter((i, c.comment_id) for c in read_table(spark, small, "comments").collect() for i, term, since in terms
+                   if c.body is not None and c.created_at >= since and term in regex.findall(r"[\p{L}\p{N}]+", c.body.lower()))
+    assert rows_of(J.mention_alerts_result(spark, out)) == want and want
+
+
 def test_response_docs_with_redelivery(spark, small):
     out = _two_goes(small, "search_responses", "responses_path", J.start_response_docs,
                     redeliver=True, spark=spark)
