@@ -1,20 +1,21 @@
 """Rank authors by the replies they draw, where replies of influential authors weigh more.
 
-Each author passes on their influence to those they reply to, in proportion to
-their replies; authors who reply to nobody pass theirs on to all alike.  A share
-of ``1 - PASSED_ON`` is dealt out evenly.  A round applies this once to all
-authors.  Rounds shrink the summed error by ``PASSED_ON`` at least, so the last
-change bounds what is still missing, and the loop ends once that is small
-against the least influence that an author can have.
+Each author starts with one unit and passes on ``PASSED_ON`` of what they have
+to those they reply to, in proportion to their replies; these pass on the same
+share of what they got, and so on.  What an author has had in all is their
+influence, up to a common factor: authors who reply to nobody deal theirs out to
+all alike, which scales every influence equally, so the sum is set to 1 at the end.
+
+Every round passes on less, by ``PASSED_ON`` at least, so what one round passes
+on bounds all that is still to come, and nobody has less than their unit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chorus.config import new_output_dir, work_dir
-from chorus.operators.joins import broadcast_if_small
+from chorus.config import BROADCAST_ROW_LIMIT, new_output_dir
 from chorus.sources.sinks import write_result
 
 PASSED_ON = 0.85
@@ -36,30 +37,33 @@ def reply_pairs(comments: DataFrame) -> DataFrame:
 def author_influence(comments: DataFrame, relative_error: float = 1e-4) -> DataFrame:
     """``(author, n_received, influence)`` for every author of ``comments``; the influences sum to 1.
 
-    Every influence is within ``relative_error`` of its exact value.  The
-    state of each round, one row for each author, is checkpointed.
+    Every influence is within ``relative_error`` of its exact value.  A round
+    reads only what the one before passed on, one row for each author who got
+    something, and writes its own.
     """
     spark = comments.sparkSession
-    work_dir(spark)
     pairs = write_result(reply_pairs(comments), new_output_dir(spark, "reply_pairs"))
     sent = pairs.groupBy("sender").agg(F.sum("n").alias("n_sent"))
-    shares = write_result(pairs.join(sent, "sender").select("sender", "receiver", (F.col("n") / F.col("n_sent")).alias("share")),
+    shares = write_result(pairs.join(sent, "sender").select("sender", "receiver", (PASSED_ON * F.col("n") / F.col("n_sent")).alias("share")),
                           new_output_dir(spark, "reply_shares"))
+    held = sent.select(F.col("sender").alias("author"), F.lit(1.0).alias("amount"))
+    # No later round has more rows than there are receivers.
+    most = max(sent.count(), pairs.select("receiver").distinct().count())
+    small_enough = F.broadcast if most <= BROADCAST_ROW_LIMIT else lambda df: df
+    folder, rounds, passed_on = new_output_dir(spark, "passed_on"), 0, float("inf")
+    # Half of the error is left for the sum that all are divided by.
+    while passed_on * PASSED_ON / (1 - PASSED_ON) > relative_error / 2:
+        senders = small_enough(held.withColumnRenamed("author", "sender"))
+        drawn = shares.join(senders, "sender").groupBy(F.col("receiver").alias("author")) \
+            .agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
+        total = Observation()
+        held = write_result(drawn.observe(total, F.sum("amount").alias("amount")), f"{folder}/round={rounds}")
+        rounds, passed_on = rounds + 1, total.get["amount"] or 0.0
+    gained = spark.read.schema(held.schema).parquet(folder).groupBy("author").agg(F.sum("amount").alias("gained"))
     received = pairs.groupBy(F.col("receiver").alias("author")).agg(F.sum("n").alias("n_received"))
     authors = comments.where(F.col("author").isNotNull()).select("author").distinct()
-    n = authors.count()
-    state = authors.join(received, "author", "left").join(sent.withColumnRenamed("sender", "author"), "author", "left").select(
-        "author", F.coalesce("n_received", F.lit(0)).alias("n_received"), F.col("n_sent").isNull().alias("is_silent"),
-        F.lit(1.0 / max(n, 1)).alias("influence"), F.lit(None).cast("double").alias("before")).checkpoint()
-    while n:
-        silent, change = state.agg(F.coalesce(F.sum(F.when(F.col("is_silent"), F.col("influence"))), F.lit(0.0)),
-                                   F.sum(F.abs(F.col("influence") - F.col("before")))).first()
-        if change is not None and change * PASSED_ON / (1 - PASSED_ON) <= relative_error * (1 - PASSED_ON) / n:
-            break
-        senders = state.where(~F.col("is_silent")).select(F.col("author").alias("sender"), "influence")
-        drawn = shares.join(broadcast_if_small(senders), "sender") \
-            .groupBy(F.col("receiver").alias("author")).agg(F.sum(F.col("influence") * F.col("share")).alias("drawn"))
-        influence = F.lit((1 - PASSED_ON + PASSED_ON * silent) / n) + PASSED_ON * F.coalesce("drawn", F.lit(0.0))
-        state = state.join(drawn, "author", "left").select(
-            "author", "n_received", "is_silent", influence.alias("influence"), F.col("influence").alias("before")).checkpoint()
-    return state.select("author", "n_received", "influence")
+    total = write_result(authors.join(gained, "author", "left").join(received, "author", "left").select(
+        "author", F.coalesce("n_received", F.lit(0)).alias("n_received"), (F.coalesce("gained", F.lit(0.0)) + 1).alias("had")),
+        new_output_dir(spark, "influence"))
+    everything = total.agg(F.sum("had").alias("all"))
+    return total.crossJoin(F.broadcast(everything)).select("author", "n_received", (F.col("had") / F.col("all")).alias("influence"))

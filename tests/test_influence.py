@@ -34,9 +34,9 @@ def check(got, want):
 
 
 @pytest.mark.parametrize("rows", [
-    [(1, "a", None), (2, "b", 1), (3, "b", 1), (4, "c", 2), (5, "a", 4), (6, None, 1), (7, "d", 6), (8, "a", 1), (9, "e", 99)],
-    [(1, "a", 2), (2, "b", 1)],  # they only answer each other
-    [(i, f"u{i}", i - 1) for i in range(1, 12)],  # a chain
+    [(1, "a", None), (2, "b", 1), (3, "b", 1), (4, "c", 2), (5, "a", 4), (6, None, 1), (7, "d", 6), (8, "a", 1), (9, "e", 99),
+     (11, "x", 12), (12, "y", 11),  # they only answer each other
+     *((i, f"u{i}", i - 1) for i in range(21, 30))],  # a chain
     [(1, "alone", None)],
 ])
 def test_small_graphs(spark, rows):
