@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chorus.config import join_path, new_output_dir
 from chorus.operators import model as M
 from chorus.operators import sentiment as S
+from chorus.operators import tree_model as P
 from chorus.plans.topic import topic_sentiment_of
 from chorus.sources.tables import read_table
 
@@ -74,6 +75,17 @@ def sentence_classes_model(spark: SparkSession, tables_dir: str,
                               scorer=S.model_scorer(load_model, batch_size))
 
 
+def sentence_classes_pretrained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of every sentence from an exported parse-tree model and a parser's trees.
+
+    ``parsed`` is false where the parser left no tree that fits the sentence.
+    """
+    model = P.load_model(read_table(spark, tables_dir, "tree_words"), read_table(spark, tables_dir, "tree_units"))
+    sentences = P.parsed_sentences(read_table(spark, tables_dir, "comments"),
+                                   read_table(spark, tables_dir, "comment_trees"))
+    return P.classify_parsed(sentences, model)
+
+
 def lexicon_classifier_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of (label, lexicon class) over the usable labelled sentences."""
     usable = M.usable_labels(read_table(spark, tables_dir, "labeled_sentences"))

@@ -68,6 +68,21 @@ TOPIC_REQUESTS = T.StructType([
     T.StructField("order_by", T.StringType()),
 ])
 
+TREE_WORDS = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("vector", T.ArrayType(T.DoubleType())),
+])
+
+TREE_UNITS = T.StructType([
+    T.StructField("unit", T.StringType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+])
+
+COMMENT_TREES = T.StructType([
+    T.StructField("comment_id", T.LongType()),
+    T.StructField("trees", T.ArrayType(T.ArrayType(T.IntegerType()))),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "comments": COMMENTS,
     "comment_updates": COMMENT_UPDATES,
@@ -75,6 +90,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "lexicon": LEXICON,
     "labeled_sentences": LABELED_SENTENCES,
     "topic_requests": TOPIC_REQUESTS,
+    "tree_words": TREE_WORDS,
+    "tree_units": TREE_UNITS,
+    "comment_trees": COMMENT_TREES,
 }
 
 
