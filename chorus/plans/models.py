@@ -13,7 +13,7 @@ from chorus.operators import model as M
 from chorus.operators import sentiment as S
 from chorus.operators import tree_model as P
 from chorus.plans.topic import topic_sentiment_of
-from chorus.sources.tables import read_table
+from chorus.sources.tables import read_table, spread_scan
 
 
 def train_sentence_classifier(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def sentence_classes_pretrained(spark: SparkSession, tables_dir: str) -> DataFra
     ``parsed`` is false where the parser left no tree that fits the sentence.
     """
     model = P.load_model(read_table(spark, tables_dir, "tree_words"), read_table(spark, tables_dir, "tree_units"))
-    sentences = P.parsed_sentences(read_table(spark, tables_dir, "comments"),
+    sentences = P.parsed_sentences(spread_scan(read_table(spark, tables_dir, "comments")),
                                    read_table(spark, tables_dir, "comment_trees"))
     return P.classify_parsed(sentences, model)
 
