@@ -128,8 +128,10 @@ def find_secrets(docs: DataFrame, carry: list[str]) -> DataFrame:
     """
     texts = docs.select(F.struct(*carry).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     found = match_all(texts, "text", {k: PATTERNS[k] for k in BASE}).withColumn("assigned", F.when(
-        F.size("assign") > 0, F.regexp_extract_all("text", F.lit(PATTERNS["assign"]), F.lit(2))))
-    found = found.withColumn("assign", F.expr(f"filter(assign, (s, i) -> length(assigned[i]) >= {MIN_ASSIGNED})"))
+        F.size("assign") > 0, F.regexp_extract_all("text", F.lit(PATTERNS["assign"]), F.lit(2)))
+        .otherwise(F.array().cast("array<string>")))
+    found = found.withColumn("assign", F.expr(f"""transform(
+        filter(arrays_zip(assign, assigned), x -> length(x.assigned) >= {MIN_ASSIGNED}), x -> x.assign)"""))
     listed = ", ".join(f"transform({k}, s -> struct(s.start as start, {i} as kind, s.end as end))"
                        for i, k in enumerate(BASE))
     found = found.select("doc", "text", F.expr(f"array_sort(concat({listed}))").alias("base"))
@@ -138,15 +140,19 @@ def find_secrets(docs: DataFrame, carry: list[str]) -> DataFrame:
                      repeat(' ', s.end - greatest(s.start, a.at))) as text, s.end as at)),
         a -> concat(a.text, substr(text, a.at + 1)))""")).otherwise(F.col("text"))
     found = match_all(found.select("doc", "base", rest.alias("rest")), "rest", RUNS)
-    found = found.withColumn("random", F.array_distinct(F.concat(*RUNS)))
+    found = found.withColumn("random", F.expr(f"""transform(array(sort_array(concat({', '.join(RUNS)}))),
+        runs -> filter(runs, (r, i) -> i = 0 or r != runs[i - 1]))[0]"""))
     tested = materialize(found.select("doc", "base", p_values("random").alias("random")), "secrets")
     limits = cleared_below(tested.select(F.explode("random").alias("r")).select("r.*"))
     limit = " ".join(f"when {c} then {p!r}D" for c, p in limits.items())
     limit = f"case {length_class('r.length')} {limit} else 0D end" if limits else "0D"
     secret = F.expr(f"transform(filter(random, r -> r.p > {limit}), "
                     f"r -> struct(r.start as start, {len(BASE)} as kind, r.end as end))")
-    widest = F.expr("""filter(secret, s -> not exists(secret, o ->
-        o.start <= s.start and s.end <= o.end and o.end - o.start > s.end - s.start))""")
+    # By start, longest first, a string lies within another if an earlier one ends no sooner.
+    widest = F.expr("""aggregate(sort_array(transform(secret, s -> struct(s.start as start, -s.end as back, s as span))),
+        struct(0 as end, cast(array() as array<struct<start: int, kind: int, end: int>>) as kept),
+        (a, s) -> if(s.span.end <= a.end, a, struct(s.span.end as end, array_append(a.kept, s.span) as kept)),
+        a -> a.kept)""")
     return (tested.select("doc", "base", secret.alias("secret"))
             .select("doc", "base", F.array_sort(F.concat("base", widest)).alias("found")))
 
