@@ -31,11 +31,14 @@ def conversations(turns: DataFrame) -> DataFrame:
 def completion(turns: str) -> str:
     """SQL for the text of ``turns`` and the spans to learn: code points, the closing mark included."""
     header = f"'{BEGIN}' || t.role || '{MIDDLE}'"
-    return f"""aggregate({turns}, struct('' as text, cast(array() as array<struct<start: int, end: int>>) as learn),
-        (a, t) -> struct(a.text || {header} || t.text || '{END}' as text,
-            if(t.role = '{LEARNT_ROLE}', array_append(a.learn, struct(
-                length(a.text || {header}) as start,
-                length(a.text || {header} || t.text || '{END.strip()}') as end)), a.learn) as learn))"""
+    body = f"a.at + length({header})"
+    return f"""struct(
+        array_join(transform({turns}, t -> {header} || t.text || '{END}'), '') as text,
+        aggregate({turns}, struct(0 as at, cast(array() as array<struct<start: int, end: int>>) as learn),
+            (a, t) -> struct({body} + length(t.text) + {len(END)} as at,
+                if(t.role = '{LEARNT_ROLE}', array_append(a.learn, struct(
+                    {body} as start, {body} + length(t.text) + {len(END.strip())} as end)), a.learn) as learn),
+            a -> a.learn) as learn)"""
 
 
 def format_preferences(pairs: DataFrame) -> DataFrame:
