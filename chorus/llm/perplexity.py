@@ -259,8 +259,8 @@ def score(docs: DataFrame, counts: DataFrame, parameters: tuple, carry: list[str
     def judge(block: pa.Table, answers: pa.Table) -> pa.Table:
         logs = dict(zip(answers["shard"].to_pylist(), answers["logs"].to_pylist()))
         batches = list(batches_of(block))
-        found = [[(owner, place.astype("int32"), different) for owner, place, different in runs_of(texts_of(b).to_pylist())]
-                 for b in batches]
+        found = [[(owner.astype("int32"), place.astype("int32"), different)
+                  for owner, place, different in runs_of(texts_of(b).to_pylist())] for b in batches]
         runs = np.unique(np.concatenate([np.zeros(0, "uint64"), *(d for parts in found for _, _, d in parts)]))
         log = np.zeros(len(runs))
         for s, i in by_shard(runs):
