@@ -53,7 +53,7 @@ def comment_scores_trained_model(spark: SparkSession, tables_dir: str,
     """Comment scores with sentence classes from the trained classifier."""
     lexicon = read_table(spark, tables_dir, "lexicon")
     model = load_or_train(spark, tables_dir, model_path)
-    return S.score_comments(read_table(spark, tables_dir, "comments"),
+    return S.score_comments(spread_scan(read_table(spark, tables_dir, "comments")),
                             scorer=M.trained_scorer(model, lexicon))
 
 

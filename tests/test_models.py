@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from chorus.operators import model as M
 from chorus.operators import sentiment as S
 from chorus.operators import text as X
 from chorus.plans import collection, models
@@ -61,3 +62,14 @@ def test_classifier_beats_the_bar(spark, data_root):
     assert n >= 500 and acc >= 0.35
     assert joined.where(~F.col("label").between(0, 4)).count() == 0
     assert joined.where(F.pmod("sentence_id", F.lit(10)) != 0).count() == 0
+
+
+def test_features_are_the_same_with_a_lexicon_of_any_size(spark, monkeypatch):
+    texts = ["not good, good", "isn't bad", "n't bad", "", None, "never no good", "good not", "Good\tGOOD odd", "!"]
+    sentences = spark.createDataFrame(list(enumerate(texts)), "id long, sentence string")
+    lexicon = spark.createDataFrame([("good", 3), ("good", 1), ("bad", -2), ("not", 4), ("odd", None), (None, 5)], "word string, valence int")
+    rows = lambda: sorted(map(tuple, M.sentence_features(sentences, lexicon).select("id", "tokens", "lex_total", "lex_class").collect()))
+    held = rows()
+    assert [r[2] for r in held] == [0, 2, -2, 0, 0, -4, 4, 8, 0]
+    monkeypatch.setattr(M, "BROADCAST_ROW_LIMIT", 1)
+    assert rows() == held

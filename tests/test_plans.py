@@ -42,6 +42,11 @@ def test_features_of_a_trained_model_read_the_text_once(spark, small):
     assert len(re.findall(r"FileScan parquet \[[^\]]*body", text)) == 1
 
 
+def test_features_of_a_trained_model_move_no_text(spark, small):
+    sentences = S.sentence_frame(read_table(spark, small, "comments"))
+    assert shuffled_columns(spark, sentence_features(sentences, read_table(spark, small, "lexicon"))) == []
+
+
 def test_feed_is_folded_before_it_is_shuffled(spark, small):
     folded = C.fold_updates(read_table(spark, small, "comment_updates"))
     moved = shuffled_columns(spark, folded)
