@@ -18,17 +18,17 @@ def thread_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def thread_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per thread root: comments in the thread, scored comments, mean score."""
+    """Per thread root: comments in the thread, scored comments, mean score.
+
+    The text is scored where it is read; only stored scores are joined with the
+    threads, so that no task holds the means and the join at once.
+    """
     comments = read_table(spark, tables_dir, "comments")
     roots = H.thread_roots(comments).where(F.col("root_id").isNotNull())
-    sizes = roots.groupBy("root_id").agg(F.count("*").alias("n_comments"))
-    members = roots.join(comments.select("comment_id", "body"), "comment_id")
-    scores = S.score_comments(members, read_table(spark, tables_dir, "lexicon"), keep=["root_id"])
-    summary = scores.groupBy("root_id").agg(*S.sentiment_summary())
-    return sizes.join(summary, "root_id", "left").select(
-        "root_id", "n_comments",
-        F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
-        F.coalesce("avg_sentiment", F.lit(0.0)).alias("avg_sentiment"))
+    scored = S.score_comments(spread_scan(comments), read_table(spark, tables_dir, "lexicon"))
+    scores = write_result(scored, new_output_dir(spark, "thread_scores"))
+    return roots.join(scores, "comment_id", "left").groupBy("root_id") \
+        .agg(F.count("*").alias("n_comments"), *S.sentiment_summary())
 
 
 def reply_sentiment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from chorus.operators import sentiment as S
 from chorus.operators import search as Q
 from chorus.operators.counts import top_n_per_group
 from chorus.operators.model import sentence_features
+from chorus.plans.threads import thread_sentiment
 from chorus.sources.tables import read_table
 
 
@@ -47,6 +48,11 @@ def test_features_of_a_trained_model_move_no_text(spark, small):
     assert shuffled_columns(spark, sentence_features(sentences, read_table(spark, small, "lexicon"))) == []
 
 
+def test_threads_are_joined_with_scores_and_not_with_text(spark, small):
+    text = spark._jvm.PythonSQLUtils.explainString(thread_sentiment(spark, small)._jdf.queryExecution(), "formatted")
+    assert "sentiment" in text and "body" not in text
+
+
 def test_feed_is_folded_before_it_is_shuffled(spark, small):
     folded = C.fold_updates(read_table(spark, small, "comment_updates"))
     moved = shuffled_columns(spark, folded)
