@@ -79,8 +79,9 @@ def runs_of(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray,
             data = np.frombuffer(b"".join(parts), "uint8")
             keys = np.zeros(len(data) - ORDER + 1, "int64")
             for k in range(ORDER):
-                keys = keys << 8 | data[k:len(keys) + k]
-            place, different = pd.factorize(keys[np.flatnonzero(data) - ORDER + 1])
+                keys <<= 8
+                keys |= data[k:len(keys) + k]
+            place, different = pd.factorize(keys[data[ORDER - 1:] != 0])
             yield np.repeat(*np.array(owners).T), place, different.astype("uint64")
             parts, owners, size = [], [], 0
 
@@ -201,6 +202,40 @@ def texts_of(batch: pa.RecordBatch) -> pa.Array:
     return column.cast(pa.binary())
 
 
+def different_runs(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The different runs of all texts in ascending order."""
+    runs = np.zeros(0, "uint64")
+    for batch in batches:
+        for _, _, different in runs_of(texts_of(batch).to_pylist()):
+            runs = np.sort(np.concatenate([runs, different]))
+            runs = runs[np.append(True, runs[1:] != runs[:-1])]
+    return runs
+
+
+def perplexities(batch: pa.RecordBatch, runs: np.ndarray, log: np.ndarray) -> pa.Array:
+    """Perplexity of each text, given ascending runs and their logarithms."""
+    total, n = np.zeros(len(batch)), np.zeros(len(batch))
+    for owner, place, different in runs_of(texts_of(batch).to_pylist()):
+        order, found = np.argsort(different), np.zeros(len(different))
+        found[order] = log[np.searchsorted(runs, different[order])]  # much faster in ascending order
+        total += np.bincount(owner, found[place], len(batch))
+        n += np.bincount(owner, minlength=len(batch))
+    return pa.array(np.exp(-total / np.maximum(n, 1)), mask=n == 0)
+
+
+def judge_block(block: pa.Buffer, logs: dict[int, bytes]) -> pa.Table:
+    """``doc, perplexity`` of a packed block, given each shard's logarithms of its runs.
+
+    Reads the texts twice, as the places of all their runs take many times their memory.
+    """
+    runs = different_runs(pa.ipc.open_stream(block))
+    log = np.zeros(len(runs))
+    for s, i in by_shard(runs):
+        log[i] = np.frombuffer(logs[s], "<f2")
+    docs, found = zip(*((batch["doc"], perplexities(batch, runs, log)) for batch in pa.ipc.open_stream(block)))
+    return pa.table({"doc": pa.chunked_array(docs), "perplexity": pa.chunked_array(found)})
+
+
 def pack_blocks(docs: DataFrame, carry: list[str]) -> DataFrame:
     """``block, docs``: some documents of a task in each row, compressed, with a struct of the columns in ``carry``."""
     rows = docs.select(F.struct(*carry).alias("doc"), *(["text"] if "text" not in carry else []))
@@ -238,12 +273,8 @@ def score(docs: DataFrame, counts: DataFrame, parameters: tuple, carry: list[str
     target = StructType([StructField("doc", docs.select(F.struct(*carry).alias("doc")).schema["doc"].dataType),
                          StructField("perplexity", DoubleType())])
 
-    def batches_of(block: pa.Table) -> Iterator[pa.RecordBatch]:
-        return iter(pa.ipc.open_stream(block["docs"][0].as_buffer()))
-
     def wanted(block: pa.Table) -> pa.Table:
-        runs = np.unique(np.concatenate([np.zeros(0, "uint64"), *(
-            different for batch in batches_of(block) for _, _, different in runs_of(texts_of(batch).to_pylist()))]))
+        runs = different_runs(pa.ipc.open_stream(block["docs"][0].as_buffer()))
         rows = [(s, pack(runs[i])) for s, i in by_shard(runs)]
         number = block["block"][0].as_py()
         return pa.table({"shard": pa.array([s for s, _ in rows], "int32"), "copy": pa.array([number % copies] * len(rows), "int32"),
@@ -257,22 +288,7 @@ def score(docs: DataFrame, counts: DataFrame, parameters: tuple, carry: list[str
         return pa.table({"block": asked["block"], "shard": asked["shard"], "logs": pa.array(logs, "binary")})
 
     def judge(block: pa.Table, answers: pa.Table) -> pa.Table:
-        logs = dict(zip(answers["shard"].to_pylist(), answers["logs"].to_pylist()))
-        batches = list(batches_of(block))
-        found = [[(owner.astype("int32"), place.astype("int32"), different)
-                  for owner, place, different in runs_of(texts_of(b).to_pylist())] for b in batches]
-        runs = np.unique(np.concatenate([np.zeros(0, "uint64"), *(d for parts in found for _, _, d in parts)]))
-        log = np.zeros(len(runs))
-        for s, i in by_shard(runs):
-            log[i] = np.frombuffer(logs[s], "<f2")
-        perplexities = []
-        for batch, parts in zip(batches, found):
-            total, n = np.zeros(len(batch)), np.zeros(len(batch))
-            for owner, place, different in parts:
-                total += np.bincount(owner, log[np.searchsorted(runs, different)][place], len(batch))
-                n += np.bincount(owner, minlength=len(batch))
-            perplexities.append(pa.array(np.exp(-total / np.maximum(n, 1)), mask=n == 0))
-        return pa.table({"doc": pa.chunked_array([b["doc"] for b in batches]), "perplexity": pa.chunked_array(perplexities)})
+        return judge_block(block["docs"][0].as_buffer(), dict(zip(answers["shard"].to_pylist(), answers["logs"].to_pylist())))
 
     asked = dealt.groupBy("block").applyInArrow(wanted, "shard int, copy int, block long, wanted binary")
     served = counts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
