@@ -31,9 +31,9 @@ from chorus.operators.joins import broadcast_if_small
 
 ORDER = 6
 CALIBRATION = 5  # one in so many trusted documents sets the thresholds and isn't trained on
-CHUNK = 2_000_000  # bytes whose runs are looked up together
+CHUNK = 500_000  # bytes whose runs are looked up together
 BLOCK = 16_000_000  # bytes of a block, about
-RUNS = 8_000_000  # different runs that a counting task holds before it sends them on
+RUNS = 2_000_000  # different runs that a counting task holds before it sends them on
 SHARDS = 256
 BLOCKS_SERVED = 256  # blocks that one copy of a shard answers
 COUNTS = "shard int, runs binary, n binary"
@@ -63,27 +63,40 @@ def by_shard(runs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return ((s, order[ends[s]:ends[s + 1]]) for s in range(SHARDS) if ends[s] < ends[s + 1])
 
 
+def parts_of(texts: list[bytes | None]) -> Iterator[list[tuple[int, bytes]]]:
+    """The texts with their numbers, about ``CHUNK`` bytes at a time; longer ones are cut.
+
+    The bytes before a part stand before it, and zeros before a text.
+    """
+    held, size = [], 0
+    for i, text in enumerate(texts):
+        text = bytes(ORDER - 1) + (text or b"").replace(b"\0", b"\xff")  # no other byte of UTF-8 is 0xff
+        for start in range(0, len(text) - ORDER + 1, CHUNK):
+            held.append((i, text[start:start + CHUNK + ORDER - 1]))
+            size += len(held[-1][1])
+            if size >= CHUNK:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
 def runs_of(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The runs that end at each byte, for some texts at a time.
+    """The runs that end at each byte, for some bytes at a time, as they take many times the memory of these.
 
     Yields the text of each run, its place among the different ones, and these.
-    Zeros stand before a text.
     """
-    parts, owners, size = [], [], 0
-    for i, text in enumerate(texts):
-        if text:
-            parts += [bytes(ORDER - 1), text.replace(b"\0", b"\xff")]  # no other byte of UTF-8 is 0xff
-            owners.append((i, len(text)))
-            size += len(text)
-        if parts and (size >= CHUNK or i == len(texts) - 1):
-            data = np.frombuffer(b"".join(parts), "uint8")
-            keys = np.zeros(len(data) - ORDER + 1, "int64")
-            for k in range(ORDER):
-                keys <<= 8
-                keys |= data[k:len(keys) + k]
-            place, different = pd.factorize(keys[data[ORDER - 1:] != 0])
-            yield np.repeat(*np.array(owners).T), place, different.astype("uint64")
-            parts, owners, size = [], [], 0
+    for held in parts_of(texts):
+        data = np.frombuffer(b"".join(part for _, part in held), "uint8")
+        keys = np.zeros(len(data) - ORDER + 1, "int64")
+        for k in range(ORDER):
+            keys <<= 8
+            keys |= data[k:len(keys) + k]
+        # no run ends in the bytes that stand before a part
+        owner = np.repeat([x for i, _ in held for x in (-1, i)], [n for _, part in held for n in (ORDER - 1, len(part) - ORDER + 1)])
+        ends = owner >= 0
+        place, different = pd.factorize(keys[ends[ORDER - 1:]])
+        yield owner[ends], place, different.view("uint64")
 
 
 def merged(runs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
