op3_similar_embeddings: compare vectors by their leading components first

Symptom: op3_similar_embeddings took 2666 CPU seconds a GB over 51,282 vectors, and more for each vector as the table grew.
Evidence: comparing tiles took 44 s of task time, mostly passes over large matrices of double-precision products; the last join took 5 s, because its sort normalised whole vectors at every comparison.
Fix: one single-precision product of the leading components and the length of the rest rules out most pairs, and only the others are multiplied in full; pairs within a tile are compared once, vectors are copied to other tiles by Spark instead of Python, and the join sorts by a hash before the vector.
Effect: at 0.6 GB of input CPU 426 -> 199 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 15 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 11899 -> 1824 s, shuffle 16.16 -> 16.18 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 100 -> 43 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 0.6 GB of input CPU 285 -> 182 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,9 +3,8 @@
 Vectors are scaled to length one and turned so that their leading components
 carry the most variance.  Tiles are boxes in the leading components; a vector
 goes to every tile whose box is near enough for a partner.  Two tiles are
-compared by adding up products from the leading components on: what the rest
-can still add is at most the product of the lengths of the rests, so most
-pairs are given up early.
+compared by their leading components first: what the rest can still add is at
+most the product of the lengths of the rests, so few pairs need all components.
 """
 
 from __future__ import annotations
@@ -25,13 +24,16 @@ SAMPLE_PER_TILE = 64  # vectors sampled to place the tiles' borders, for each ti
 BOX_DIMENSIONS = 8  # leading components that tiles are cut in
 CHUNK = 512  # rows of a tile that are compared at a time
 SLACK = 1e-9  # products this near to the threshold are computed anew from the stored vectors
+ROUNDING = 1e-4  # more than products of leading parts lose by single precision
+FEW = 0.02  # share of pairs up to which single products cost less than the product of all rows
+PAIRS = 10_000  # single products computed at a time
 VALID = "size(embedding) = {n} and forall(embedding, x -> x is not null and abs(x) < double('inf')) " \
         "and exists(embedding, x -> x != 0)"
 
 
 def unit_rows(embeddings: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """The vectors in double precision and their lengths."""
-    x = np.stack(embeddings.to_numpy()).astype("float64")
+    x = np.concatenate(embeddings.to_numpy()).reshape(len(embeddings), -1).astype("float64")
     return x, np.sqrt((x * x).sum(axis=1))
 
 
@@ -71,21 +73,31 @@ def plan_tiles(sample: np.ndarray, tiles: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([d[0] for d in done]), np.stack([d[1] for d in done])
 
 
-def similar(a: np.ndarray, b: np.ndarray, threshold: float, step: int = 16) -> np.ndarray:
-    """Products of unit rows that may reach the threshold; -1 where they can't."""
-    total = np.zeros((len(a), len(b)))
-    for start in range(0, a.shape[1], step):
-        total += a[:, start:start + step] @ b[:, start:start + step].T
-        rest = slice(start + step, None)
-        bound = threshold - SLACK - np.outer(np.linalg.norm(a[:, rest], axis=1), np.linalg.norm(b[:, rest], axis=1))
-        alive = total >= bound
-        if alive.mean() < 0.05:
-            i, j = np.nonzero(alive)
-            out = np.full(total.shape, -1.0)
-            for part in np.array_split(np.arange(len(i)), len(i) // 100_000 + 1):
-                out[i[part], j[part]] = total[i[part], j[part]] + np.einsum("ij,ij->i", a[i[part], rest], b[j[part], rest])
-            return out
-    return total
+def leading_parts(unit: np.ndarray) -> np.ndarray:
+    """The leading third of the components and the length of the rest.
+
+    Products of these are never smaller than products of the whole rows, but for rounding.
+    """
+    lead = unit.shape[1] // 3
+    return np.column_stack([unit[:, :lead], np.linalg.norm(unit[:, lead:], axis=1)]).astype("float32")
+
+
+def row_products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Products of the rows ``a[i]`` and ``b[j]``, some pairs at a time."""
+    parts = [slice(start, start + PAIRS) for start in range(0, len(i), PAIRS)]
+    return np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", a[i[p]], b[j[p]]) for p in parts)])
+
+
+def similar_pairs(a: np.ndarray, b: np.ndarray, lead_a: np.ndarray, lead_b: np.ndarray,
+                  threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows ``i`` of ``a`` and ``j`` of ``b`` with every product that may reach the threshold, and the products."""
+    near = lead_a @ lead_b.T >= threshold - ROUNDING
+    if np.count_nonzero(near) <= FEW * near.size:
+        i, j = np.unravel_index(np.flatnonzero(near), near.shape)
+        return i, j, row_products(a, b, i, j)
+    products = a @ b.T
+    i, j = np.unravel_index(np.flatnonzero(products >= threshold - SLACK), products.shape)
+    return i, j, products[i, j]
 
 
 def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -124,45 +136,50 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
                 z = turned(part.embedding)[:, None, :low.shape[1]]
                 tile = ((z >= low) & (z < high)).all(axis=2).argmax(axis=1)
                 gap = np.maximum(np.maximum(low - z, z - high), 0)
-                row, other = np.nonzero((gap * gap).sum(axis=2) <= 2 - 2 * threshold + SLACK)
-                own = tile[row]
-                yield part.iloc[row].assign(tile=own, one=np.minimum(own, other), two=np.maximum(own, other))
+                near = (gap * gap).sum(axis=2) <= 2 - 2 * threshold + SLACK
+                yield part.assign(tile=tile, others=[np.flatnonzero(row) for row in near])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id", ignore_index=True)
         x, norm = unit_rows(group.embedding)
         unit, copies = x / norm[:, None] @ axes, group.copies.to_numpy()
+        lead = leading_parts(unit)
         same = group.one[0] == group.two[0]
         first = np.arange(len(group)) if same else np.flatnonzero(group.tile == group.one)
         second = first if same else np.flatnonzero(group.tile == group.two)
         links, label = np.zeros(len(group), "int64"), np.arange(len(group))
         for start in range(0, len(first), CHUNK):
-            rows = first[start:start + CHUNK]
-            products = similar(unit[rows], unit[second], threshold)
+            rows, others = first[start:start + CHUNK], second[start:] if same else second
+            i, j, products = similar_pairs(unit[rows], unit[others], lead[rows], lead[others], threshold)
+            a, b = rows[i], others[j]
+            close = np.flatnonzero(np.abs(products - threshold) < SLACK)
+            i, j = a[close], b[close]
+            products[close] = row_products(x, x, i, j) / (norm[i] * norm[j])
             linked = products >= threshold
-            i, j = np.nonzero(np.abs(products - threshold) < SLACK)
-            a, b = rows[i], second[j]
-            linked[i, j] = np.einsum("ij,ij->i", x[a], x[b]) / (norm[a] * norm[b]) >= threshold
             if same:
-                linked[np.arange(len(rows)), np.arange(start, start + len(rows))] = False
-            i, j = np.nonzero(linked)
-            links[rows] += linked @ copies[second]
-            if not same:
-                links[second] += copies[rows] @ linked
-            a, b = label[rows[i]], label[second[j]]
+                linked &= a < b  # a pair within the tile counts once, a vector with itself never
+            a, b = a[linked], b[linked]
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            a, b = label[a], label[b]
             if (a != b).any():
                 label = local_components(len(group), a[a != b], b[a != b])[label]
         found = links > 0
         return pd.DataFrame({"id": group.id[found], "n": links[found], "leader": group.id.to_numpy()[label[found]]})
 
-    dealt = map_frames(distinct, deal, "embedding array<float>, id long, copies long, tile long, one long, two long")
+    dealt = map_frames(distinct, deal, "embedding array<float>, id long, copies long, tile long, others array<long>")
+    dealt = dealt.withColumn("other", F.explode("others")).select(
+        "embedding", "id", "copies", "tile",
+        F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"))
     found = materialize(dealt.groupBy("one", "two").applyInPandas(compare, "id long, n long, leader long"), "links")
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("leader").alias("b")))
     known = (distinct.join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left")
              .join(groups.withColumnRenamed("node", "id"), "id", "left")
-             .select("embedding", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
+             .select("embedding", F.xxhash64("embedding").alias("hash"),
+                     (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
                      F.coalesce("component", "id").alias("component_id")))
-    return (vectors.join(known, "embedding", "left")
+    # Sorting for the join compares one number of most rows, not whole vectors.
+    return (vectors.withColumn("hash", F.xxhash64("embedding")).join(known, ["hash", "embedding"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -74,3 +74,25 @@ def test_similar_vectors(spark, monkeypatch):
     for i in range(len(vectors), len(got)):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
     assert cosine.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("few", [0.0, 1.0])
+def test_similar_pairs(monkeypatch, few):
+    monkeypatch.setattr(cosine, "FEW", few)
+    rng = np.random.default_rng(4)
+    a = rng.normal(size=(50, 24))
+    b = np.concatenate([a + rng.normal(size=a.shape) * scale for scale in (0.1, 0.4, 0.5, 3)])
+    a, b = (x / np.linalg.norm(x, axis=1)[:, None] for x in (a, b))
+    i, j, products = cosine.similar_pairs(a, b, cosine.leading_parts(a), cosine.leading_parts(b), 0.9)
+    assert np.allclose(products, (a @ b.T)[i, j])
+    near = products >= 0.9
+    assert sorted(zip(i[near], j[near])) == sorted(zip(*np.nonzero(a @ b.T >= 0.9))) and near.sum() > 50
+
+
+def test_similar_vectors_with_signed_zeros_and_repeated_ids(spark):
+    vectors = [(5, [0.0, 1.0, 0.0]), (5, [-0.0, 1.0, 0.0]), (7, [0.0, 1.0, -0.0]), (7, [1.0, 0.0, 0.0]), (8, None), (8, None)]
+    found = cosine.similar_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (5, 2, 5, True), (5, 2, 5, True), (7, 0, 7, True), (7, 2, 5, False), (8, 0, 8, True), (8, 0, 8, True)]
+    # whole vectors are compared only where their hashes are equal
+    assert "Join LeftOuter, ((hash" in found._jdf.queryExecution().optimizedPlan().toString()
