stream_forum_sentiment: sum only the words that have a valence

Symptom: stream_forum_sentiment took 816 CPU seconds a GB over 650,000 comments.
Evidence: 49 of its 57 s of task time went into the stage that cuts and scores text; an interpreted function built a record for each word, and every word went through the aggregate although most are not in the lexicon and add 0.
Fix: each word is unpacked next to its predecessor by compiled code, and words without a valence are dropped after the join with the lexicon; the first word of a sentence stays, so that no sentence is lost. All jobs that score comments by the lexicon share this.
Effect: at 1 GB of input CPU 797 -> 527 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 62 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 4149 -> 2678 s, shuffle 9.18 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.88 GB, longest task 107 -> 61 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 826 -> 640 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 90 -> 48 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -65,25 +65,18 @@ def lexicon_totals(sentences: DataFrame, lexicon: DataFrame, key: Sequence[str],
     sentence gets a NULL total.
     """
     key = list(key)
-    with_tokens = sentences.select(*key, scoring_tokens_of(F.col(text_col)).alias("tokens"))
-    flagged = with_tokens.select(
-        *key,
-        F.explode_outer(
-            F.transform(
-                "tokens",
-                lambda t, i: F.struct(
-                    t.alias("token"),
-                    ((i > 0) & is_negator(F.element_at("tokens", i))).alias("negated"),
-                ),
-            )
-        ).alias("t"),
-    ).select(*key, F.col("t.token").alias("token"), F.col("t.negated").alias("negated"))
-    scored = flagged.join(prepare_lexicon(lexicon), flagged["token"] == F.col("word"), "left")
+    with_tokens = sentences.select(*key, scoring_tokens_of(F.col(text_col)).alias("token"))
+    shifted = F.slice(F.concat(F.array(F.lit(None).cast("string")), "token"), 1, F.size("token"))
+    tokens = with_tokens.select(
+        *key, F.inline_outer(F.arrays_zip("token", shifted.alias("previous"))).alias("token", "previous"))
+    # Most words are not in the lexicon and add 0; a sentence's first token keeps the sentence.
+    scored = tokens.join(prepare_lexicon(lexicon), tokens["token"] == F.col("word"), "left") \
+        .where(F.col("valence").isNotNull() | F.col("previous").isNull())
     token_score = (
         F.when(F.col("token").isNull(), F.lit(None).cast("int"))
         .when(is_negator(F.col("token")), F.lit(0))
         .otherwise(F.coalesce(F.col("valence"), F.lit(0))
-                   * F.when(F.col("negated"), F.lit(-1)).otherwise(F.lit(1)))
+                   * F.when(is_negator(F.col("previous")), F.lit(-1)).otherwise(F.lit(1)))
     )
     return scored.groupBy(*key).agg(F.sum(token_score).alias("total"))
 

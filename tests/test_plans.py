@@ -37,6 +37,17 @@ def test_scoring_shuffles_no_text_and_broadcasts_the_lexicon(spark, small):
     assert not any(c in cols for cols in moved for c in ("body", "fragment#", "sentence#", "token"))
 
 
+def test_scoring_compiles_the_work_on_tokens(spark, small):
+    text = plan(S.lexicon_totals(S.sentence_frame(read_table(spark, small, "comments")).where("sentence_pos >= 0"),
+                                 read_table(spark, small, "lexicon"), ["comment_id", "fragment_pos", "sentence_pos"]))
+    assert "inline(arrays_zip(" in text and "transform(" not in text
+
+
+def test_words_without_a_valence_are_dropped_before_they_are_summed(spark, small):
+    text = plan(S.score_comments(read_table(spark, small, "comments"), read_table(spark, small, "lexicon")))
+    assert re.search(r"Filter \(isnotnull\(valence#\d+\) OR isnull\(previous#\d+\)\)\n.*BroadcastHashJoin", text)
+
+
 def test_features_of_a_trained_model_read_the_text_once(spark, small):
     sentences = S.sentence_frame(read_table(spark, small, "comments"))
     text = plan(sentence_features(sentences, read_table(spark, small, "lexicon")))

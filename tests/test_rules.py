@@ -68,6 +68,15 @@ def test_mean_over_scored_comments(rollup, lexicon, spark):
     assert tuple(S.mean_sentiment(S.score_comments(empty, lexicon)).first()) == (0.0, 0)
 
 
+def test_totals_of_odd_sentences_and_word_lists(spark):
+    words = spark.createDataFrame([("good", 3), ("good", 1), ("odd", None), (None, 2), ("not", 5)], "word string, valence int")
+    texts = [(1, "Good day"), (2, "not good"), (3, None), (4, ""), (5, " \t"), (6, "An odd thing"), (7, "isn't never good"),
+             (8, "not odd good"), (9, "n't good"), (10, None), (10, "good"), (11, "not a good"), (12, "good not"), (12, "good")]
+    found = S.lexicon_totals(spark.createDataFrame(texts, "id long, sentence string"), words, ["id"]).collect()
+    assert {r.id: r.total for r in found} == {1: 4, 2: -4, 3: None, 4: None, 5: None, 6: 0, 7: -4, 8: 4, 9: 4, 10: 4, 11: 4, 12: 8}
+    assert len(found) == 12
+
+
 def test_fragment_scores_keep_empty_fragments(rollup, lexicon):
     got = {(r.comment_id, r.fragment_pos): r.sentiment for r in S.score_fragments(rollup, lexicon).collect()}
     assert math.isnan(got[(3, 1)]) and got[(3, 0)] == 3.0 and got[(3, 2)] == 1.0
