@@ -11,6 +11,7 @@ from chorus.operators import sentiment as S
 from chorus.operators import search as Q
 from chorus.operators.counts import top_n_per_group
 from chorus.operators.model import sentence_features
+from chorus.plans.rollups import most_negative_comments
 from chorus.plans.threads import thread_sentiment
 from chorus.sources.tables import read_table
 
@@ -48,6 +49,12 @@ def test_words_without_a_valence_are_dropped_before_they_are_summed(spark, small
     assert re.search(r"Filter \(isnotnull\(valence#\d+\) OR isnull\(previous#\d+\)\)\n.*BroadcastHashJoin", text)
 
 
+def test_most_negative_comments_sum_only_words_with_a_valence(spark, small):
+    text = plan(most_negative_comments(spark, small))
+    assert "transform(" not in text
+    assert re.search(r"HashAggregate.*\n\s*\+- Project.*\n\s*\+- Filter \(isnotnull\(valence", text)
+
+
 def test_features_of_a_trained_model_read_the_text_once(spark, small):
     sentences = S.sentence_frame(read_table(spark, small, "comments"))
     text = plan(sentence_features(sentences, read_table(spark, small, "lexicon")))
